@@ -191,3 +191,164 @@ def state_health_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 def account_premium_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = WH.ensure_warehouse(spark, tables_dir)
     return R.account_premium_exposure(wh, read_table(spark, tables_dir, "employer_account"))
+
+
+# --- Landing ---------------------------------------------------------------------------------
+
+def staging_land_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the extract by position as a text staging table and report its row count."""
+    from .sources import landing as L
+    out = f"{new_run_dir(spark, 'staging_land_text')}/staging"
+    L.land_text(_staging(spark, tables_dir)).write.parquet(out)
+    landed = spark.read.parquet(out)
+    landed.agg(F.count(F.lit(1)).alias("landed_rows")).write.parquet(f"{out}_report")
+    return landed
+
+
+def staging_land_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the extract with declared types; rows with unfit fields also go to quarantine."""
+    from .sources import landing as L
+    out = new_run_dir(spark, "staging_land_typed")
+    L.land_typed(_staging(spark, tables_dir)).write.parquet(f"{out}/typed")
+    typed = spark.read.parquet(f"{out}/typed")
+    _, held = L.quarantine(typed)
+    held.write.parquet(f"{out}/quarantine")
+    return typed
+
+
+def staging_infer_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .operators import profiling as P
+    return P.staging_infer_schema(_staging(spark, tables_dir))
+
+
+def infer_storage_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .operators import profiling as P
+    raw = _staging(spark, tables_dir)
+    return P.infer_storage_types(raw, P.staging_infer_schema(raw))
+
+
+# --- Profiling of the raw extract ------------------------------------------------------------
+
+def table_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .operators import profiling as P
+    return P.table_summary(_staging(spark, tables_dir))
+
+
+def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .operators import profiling as P
+    return P.column_profile(_staging(spark, tables_dir))
+
+
+def column_profile_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .operators import profiling as P
+    return P.column_profile_approx(_staging(spark, tables_dir))
+
+
+def missing_rate_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .operators import profiling as P
+    return P.missing_rate_rank(_staging(spark, tables_dir), 10)
+
+
+def value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .operators import profiling as P
+    from .schemas import KEY_DOMAIN_COLUMNS
+    return P.value_counts(_staging(spark, tables_dir), KEY_DOMAIN_COLUMNS, k=10,
+                          chart_col="Topic", chart_k=20)
+
+
+def key_domain_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .operators import profiling as P
+    from .schemas import KEY_DOMAIN_COLUMNS
+    return P.key_domain_profile(_staging(spark, tables_dir, True), KEY_DOMAIN_COLUMNS)
+
+
+def measure_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .operators import profiling as P
+    return P.measure_stats(_staging(spark, tables_dir), "DataValue")
+
+
+def value_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .operators import profiling as P
+    return P.value_checks(_staging(spark, tables_dir))
+
+
+def required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .operators import profiling as P
+    from .schemas import REQUIRED_COLUMNS
+    return P.required_columns(_staging(spark, tables_dir), REQUIRED_COLUMNS)
+
+
+def question_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .operators import profiling as P
+    return P.question_summary(_staging(spark, tables_dir, True))
+
+
+def sample_top_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First rows, in file order, of the three most frequent (stripped) questions."""
+    from .functions.text import strip_ws
+    from .operators import profiling as P
+    return P.sample_top_groups(_staging(spark, tables_dir, True), strip_ws("Question"),
+                               groups=3, rows=5, keep=["Question"])
+
+
+# --- Extract-side ETL ------------------------------------------------------------------------
+
+def ensure_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored cleaned extract for the current input, cleaned on first use."""
+    from .operators import cleaning as C
+    from .sources.store import _read_text_file, _write_text_file
+    from .session import work_root
+    sig = WH.input_signature(f"{tables_dir.rstrip('/')}/health_indicators.parquet")
+    root = f"{work_root(spark)}/vitalgrid/cleaned/{sig}"
+    if _read_text_file(spark, f"{root}/_DONE") is None:
+        _run_etl(spark, tables_dir, root)
+        _write_text_file(spark, f"{root}/_DONE", "cleaned")
+    return spark.read.parquet(f"{root}/cleaned")
+
+
+def _run_etl(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    """Load, validate, clean, build natural dimensions, write, report."""
+    from .operators import cleaning as C
+    from .operators import profiling as P
+    from .schemas import REQUIRED_COLUMNS
+    raw = _staging(spark, tables_dir)
+    P.required_columns(raw, REQUIRED_COLUMNS).write.parquet(f"{out}/report_required_columns")
+    P.value_checks(raw).write.parquet(f"{out}/report_value_checks")
+    cleaned = C.clean_observations(raw, WH.at_column(WH.utc_now()))
+    cleaned.write.parquet(f"{out}/cleaned")
+    stored = spark.read.parquet(f"{out}/cleaned")
+    for name, frame in C.natural_dimensions(stored).items():
+        frame.write.parquet(f"{out}/natural_{name}")
+    C.etl_run_report(raw, stored).write.parquet(f"{out}/report_run")
+    return stored
+
+
+def etl_clean_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the extract-side ETL into a fresh folder and return the cleaned rows."""
+    return _run_etl(spark, tables_dir, new_run_dir(spark, "etl_clean_run"))
+
+
+def natural_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .operators import cleaning as C
+    frames = C.natural_dimensions(ensure_cleaned(spark, tables_dir))
+    out = None
+    for f in frames.values():
+        out = f if out is None else out.unionByName(f)
+    return out
+
+
+def etl_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .operators import cleaning as C
+    return C.etl_run_report(_staging(spark, tables_dir), ensure_cleaned(spark, tables_dir))
+
+
+def numeric_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .operators import profiling as P
+    return P.numeric_describe(ensure_cleaned(spark, tables_dir),
+                              ["YearStart", "YearEnd", "DataValue_numeric"])
+
+
+def measure_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .operators import profiling as P
+    return P.measure_quantiles_approx(ensure_cleaned(spark, tables_dir), "DataValueType",
+                                      "DataValue_numeric")
