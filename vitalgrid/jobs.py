@@ -352,3 +352,82 @@ def measure_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     from .operators import profiling as P
     return P.measure_quantiles_approx(ensure_cleaned(spark, tables_dir), "DataValueType",
                                       "DataValue_numeric")
+
+
+# --- Business-table constraints --------------------------------------------------------------
+
+def _business_frames(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    from .schemas import BUSINESS_TABLES
+    return {t: read_table(spark, tables_dir, t) for t in BUSINESS_TABLES}
+
+
+def check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .operators import constraints as K
+    from .schemas import CUSTOMER_KEY
+    return K.check_primary_key(read_table(spark, tables_dir, "cust_profile"), CUSTOMER_KEY)
+
+
+def check_foreign_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .operators import constraints as K
+    from .schemas import BUSINESS_SPECS
+    frames = _business_frames(spark, tables_dir)
+    out = None
+    for name in ("cust_address", "employer_account", "account_billing"):
+        for fk in BUSINESS_SPECS[name].foreign_keys:
+            part = K.check_foreign_key(frames[name], frames[fk.parent], fk)
+            out = part if out is None else out.unionByName(part)
+    return out
+
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .operators import constraints as K
+    from .schemas import BUSINESS_LOAD_ORDER, BUSINESS_SPECS
+    frames = _business_frames(spark, tables_dir)
+    parts = [K.check_not_null(frames[t], t, list(BUSINESS_SPECS[t].not_null))
+             for t in BUSINESS_LOAD_ORDER]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def check_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .operators import constraints as K
+    from .schemas import BUSINESS_SPECS
+    allowed = BUSINESS_SPECS["account_billing"].domains["EmployeeType"]
+    return K.check_domain(read_table(spark, tables_dir, "account_billing"), "EmployeeType", allowed)
+
+
+def check_type_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .operators import constraints as K
+    from .schemas import BUSINESS_SPECS
+    frames = _business_frames(spark, tables_dir)
+    parts = [K.check_type_fit(frames[t], t, BUSINESS_SPECS[t].widths)
+             for t in ("cust_profile", "cust_address", "employer_account", "account_billing")]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def business_tables_load_checked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the business tables parents first; write accepted and rejected rows; report."""
+    import itertools
+    from .operators import constraints as K
+    from .schemas import BUSINESS_LOAD_ORDER, BUSINESS_SPECS
+    root = new_run_dir(spark, "business_tables_load_checked")
+    seq = itertools.count()
+
+    def save(name: str, kind: str, df: DataFrame) -> DataFrame:
+        path = f"{root}/{kind}/{name}" if kind != "work" else f"{root}/work/{name}-{next(seq)}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    checked = K.load_checked_tables(_business_frames(spark, tables_dir), BUSINESS_SPECS,
+                                    BUSINESS_LOAD_ORDER, save=save)
+    reports = [checked[t].report for t in BUSINESS_LOAD_ORDER if t in checked]
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    out.write.parquet(f"{root}/report")
+    return spark.read.parquet(f"{root}/report")
