@@ -98,16 +98,6 @@ def warehouse_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return WH.warehouse_counts(WH.ensure_warehouse(spark, tables_dir), _staging(spark, tables_dir))
 
 
-def warehouse_append_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two batches (start years 2015-2019, then the rest) into insert-only dimensions."""
-    staged = _staging(spark, tables_dir, True)
-    early = F.col("YearStart").isin([str(y) for y in range(2015, 2020)])
-    batch1 = staged.where(early)
-    batch2 = staged.where(~early | F.col("YearStart").isNull())
-    _, members = WH.append_batches(spark, [batch1, batch2], new_run_dir(spark, "append_batch"))
-    return members
-
-
 def state_year_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.state_year_trend(WH.ensure_warehouse(spark, tables_dir))
 
@@ -431,3 +421,52 @@ def business_tables_load_checked(spark: SparkSession, tables_dir: str) -> DataFr
         out = out.unionByName(r)
     out.write.parquet(f"{root}/report")
     return spark.read.parquet(f"{root}/report")
+
+
+# --- Arrivals, upsert, streaming refresh, maintenance ----------------------------------------
+
+def arrival_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .plans import arrivals as A
+    return A.arrival_lateness(read_table(spark, tables_dir, "cust_address"))
+
+
+def bridge_growth_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .plans import arrivals as A
+    biz = I.read_business(spark, tables_dir)
+    return A.bridge_growth_by_day(biz.profiles, biz.addresses, biz.accounts)
+
+
+def bridge_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert short-key pairs twice (t1 < t2); each run writes a snapshot and switches to it."""
+    import datetime as dt
+    from .sources.store import read_current, write_snapshot
+    biz = I.read_business(spark, tables_dir)
+    pairs = B.upsert_pairs(biz.profiles, biz.addresses, biz.accounts)
+    table = f"{new_run_dir(spark, 'bridge_upsert')}/bridge"
+    t1 = WH.utc_now()
+    t2 = t1 + dt.timedelta(seconds=1)
+    write_snapshot(B.upsert(None, pairs, WH.at_column(t1)).select(*B.BRIDGE_COLUMNS), table)
+    first = read_current(spark, table)
+    write_snapshot(B.upsert(first, pairs, WH.at_column(t2)).select(*B.BRIDGE_COLUMNS), table)
+    return read_current(spark, table)
+
+
+def bridge_refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the address and account extracts into a bridge table; resumable by checkpoint."""
+    from .streaming.bridge_stream import bridge_refresh_stream as refresh
+    run = new_run_dir(spark, "bridge_refresh_stream")
+    biz = I.read_business(spark, tables_dir)
+    refresh(spark, biz.profiles, tables_dir, tables_dir, f"{run}/bridge", f"{run}/checkpoint",
+            biz.addresses.schema, biz.accounts.schema, address_filter="cust_address.parquet",
+            account_filter="employer_account.parquet")
+    return spark.read.parquet(f"{run}/bridge").select(*B.BRIDGE_COLUMNS)
+
+
+def load_defaulted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lenient fact load with default id 1 for unresolved keys; written once."""
+    from .plans import maintenance as M
+    wh = WH.ensure_warehouse(spark, tables_dir)
+    fact = M.load_defaulted(_staging(spark, tables_dir, True), wh, WH.at_column(WH.utc_now()))
+    out = new_run_dir(spark, "load_defaulted")
+    fact.write.partitionBy("YearStart").parquet(out)
+    return spark.read.parquet(out).select(*fact.columns)

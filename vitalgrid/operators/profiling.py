@@ -78,20 +78,22 @@ def column_profile(df: DataFrame) -> DataFrame:
                     F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values")))
 
 
-def column_profile_approx(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """As ``column_profile`` with HyperLogLog++ distinct counts (one scan, no shuffle of values)."""
+def column_profile_approx(df: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """As ``column_profile`` with HyperLogLog++ distinct counts.
+
+    Cells are unpivoted and sketched per column, so each aggregation buffer
+    holds one sketch; partial aggregation ships one sketch per column per
+    task, whatever the number of rows.  ``non_null`` and ``null_pct`` are exact.
+    """
     cols = _data_columns(df)
-    one = df.agg(F.count(F.lit(1)).alias("_rows"),
-                 *[F.count(F.col(c)).alias(f"_nn{i}") for i, c in enumerate(cols)],
-                 *[F.approx_count_distinct(F.col(c), rsd).alias(f"_ad{i}") for i, c in enumerate(cols)])
-    stack = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_nn{i}").alias("non_null"),
-                               F.col(f"_ad{i}").alias("approx_distinct"))
-                      for i, c in enumerate(cols)])
-    out = one.select(F.col("_rows").alias("rows"), F.inline(stack))
-    return out.select("column_name", F.col("non_null").cast("long"),
-                      F.when(F.col("rows") > 0, (F.col("rows") - F.col("non_null")) * 100.0
-                             / F.col("rows")).alias("null_pct"),
-                      F.col("approx_distinct").cast("long"))
+    counts = _per_column_counts(df, cols)
+    sketches = (unpivot(df, cols).groupBy("position")
+                .agg(F.approx_count_distinct("value", rsd).alias("approx_distinct")))
+    return (counts.join(sketches, "position", "left")
+            .select("column_name", F.col("non_null").cast("long"),
+                    F.when(F.col("rows") > 0, (F.col("rows") - F.col("non_null")) * 100.0
+                           / F.col("rows")).alias("null_pct"),
+                    F.coalesce("approx_distinct", F.lit(0)).cast("long").alias("approx_distinct")))
 
 
 def missing_rate_rank(df: DataFrame, n: int = 10) -> DataFrame:
@@ -313,8 +315,8 @@ def question_summary(df: DataFrame, question: str = "Question", code: str = "Que
     out = main
     for part in (most_frequent("_code", "top_indicators"), most_frequent("_resp", "sample_responses"),
                  first_seen("_vtype", "data_value_types"), first_seen("_unit", "value_units")):
-        out = out.join(part, out["Question"].eqNullSafe(part["Question"]), "left").drop(
-            part["Question"])
+        part = part.withColumnRenamed("Question", "_qj")
+        out = out.join(part, out["Question"].eqNullSafe(part["_qj"]), "left").drop("_qj")
     return out.select(
         "Question", "n_records", "n_indicators",
         *[F.coalesce(c, F.lit("")).alias(c) for c in
