@@ -321,3 +321,74 @@ SELECT StateName, count(DISTINCT AccountKey)::BIGINT AS NumberOfAccounts,
 FROM wide WHERE RecordType = 'Account' AND lower(rtrim(TopicName)) = 'diabetes'
 GROUP BY 1 ORDER BY AvgStateRate DESC NULLS LAST, StateName LIMIT 5
 """
+
+# Dimension members without their load time (tests compare the other columns).
+TOPIC_DIMENSION_SQL = _WITH + "SELECT TopicID, TopicName, TopicCode FROM dim_topics"
+LOCATION_DIMENSION_SQL = _WITH + """
+SELECT LocationID, LocationAbbr, LocationDesc, NULL::VARCHAR AS LocationType, Geolocation
+FROM dim_locations"""
+VALUE_TYPE_DIMENSION_SQL = _WITH + "SELECT DataValueTypeID, TypeName, UnitOfMeasure FROM dim_value_types"
+QUESTION_DIMENSION_SQL = _WITH + """
+SELECT q.QuestionID, q.QuestionText, q.QuestionCode, q.TopicID, t.TopicName
+FROM dim_questions q LEFT JOIN dim_topics t USING (TopicID)"""
+CATEGORY_DIMENSION_SQL = _WITH + """
+SELECT StratifCategoryID, CategoryName, NULL::VARCHAR AS CategoryDescription FROM dim_categories"""
+STRATUM_DIMENSION_SQL = _WITH + """
+SELECT StratificationID, StratifCategoryID, CategoryName, StratificationValue FROM dim_strata"""
+
+
+def _conflicts(dimension: str, rows: str, name: str, attrs: list[str]) -> str:
+    tup = ", ".join(attrs)
+    order = ", ".join(f"{a} NULLS FIRST" for a in attrs)
+    kept = ", ".join(f"first({a} ORDER BY {order}) AS k_{a}" for a in attrs)
+    differs = " OR ".join(f"d.{a} IS DISTINCT FROM k.k_{a}" for a in attrs)
+    text = lambda p: "concat_ws('|', " + ", ".join(f"coalesce({p}{a}::VARCHAR, '')" for a in attrs) + ")"
+    return f"""SELECT '{dimension}' AS dimension, k.natural_key,
+       {text('k.k_')} AS kept, {text('d.')} AS rejected
+FROM (SELECT DISTINCT nk, {tup} FROM ({rows})) d
+JOIN (SELECT nk, min({name}) AS natural_key, {kept} FROM ({rows}) GROUP BY nk) k USING (nk)
+WHERE {differs}"""
+
+
+DIMENSION_CONFLICTS_SQL = _WITH + "\nUNION ALL\n".join([
+    _conflicts("topic", f"SELECT {nk('Topic')} AS nk, Topic, TopicID FROM health_indicators "
+               f"WHERE {present('Topic')}", "Topic", ["TopicID"]),
+    _conflicts("question", f"SELECT {nk('h.Question')} AS nk, h.Question, h.QuestionID, t.TopicName "
+               f"FROM health_indicators h JOIN dim_topics t ON {nk('h.Topic')} = t.nk "
+               f"WHERE {present('h.Question')}", "Question", ["QuestionID", "TopicName"]),
+    _conflicts("location", f"SELECT {nk('LocationAbbr')} AS nk, LocationAbbr, LocationDesc, "
+               f"Geolocation FROM health_indicators WHERE {present('LocationAbbr')} "
+               f"AND {present('LocationDesc')}", "LocationAbbr", ["LocationDesc", "Geolocation"]),
+    _conflicts("value_type", f"SELECT {nk('DataValueType')} AS nk, DataValueType, DataValueUnit "
+               f"FROM health_indicators WHERE {present('DataValueType')}", "DataValueType",
+               ["DataValueUnit"]),
+])
+
+BRIDGE_PAIRS_SQL = _WIDE + "SELECT CustomerKey, AccountKey, StateCode, RecordType FROM bridge"
+
+UNIFIED_LOCATION_PAIRS_SQL = _WIDE + """
+SELECT LocationID, LocationAbbr, LocationDesc, NULL::VARCHAR AS LocationType, l.Geolocation,
+       CustomerKey, AccountKey, StateCode, RecordType
+FROM ul JOIN dim_locations l USING (LocationID, LocationAbbr, LocationDesc)"""
+
+RISK_WIDE_COUNT_SQL = _WIDE + "SELECT count(*) FROM wide"
+
+STATE_HEALTH_SCORECARD_SQL = _WIDE + """
+SELECT l.LocationAbbr AS StateCode, l.LocationDesc AS StateName, t.TopicName,
+       count(*)::BIGINT AS facts, count(f.DataValue)::BIGINT AS "values",
+       avg(f.DataValue) AS mean_value, any_value(e.customers) AS customers,
+       any_value(e.accounts) AS accounts
+FROM fact f JOIN dim_locations l USING (LocationID) LEFT JOIN dim_topics t USING (TopicID)
+JOIN (SELECT LocationID, count(DISTINCT CustomerKey)::BIGINT AS customers,
+             count(DISTINCT AccountKey)::BIGINT AS accounts FROM ul GROUP BY 1) e USING (LocationID)
+GROUP BY 1, 2, 3"""
+
+ACCOUNT_PREMIUM_EXPOSURE_SQL = _WITH + f"""
+SELECT a.StateCode, a.n_accounts, a.total_premium, m.diabetes_mean
+FROM (SELECT upper(trim(LocationState)) AS StateCode, count(*)::BIGINT AS n_accounts,
+             sum(AnnualizedPremium)::DECIMAL(28,2) AS total_premium
+      FROM (SELECT DISTINCT * FROM employer_account)
+      WHERE LocationState IS NOT NULL AND length(rtrim(LocationState)) = 2 GROUP BY 1) a
+LEFT JOIN (SELECT l.nk, avg(f.DataValue) AS diabetes_mean
+           FROM fact f JOIN dim_locations l USING (LocationID) JOIN dim_topics t USING (TopicID)
+           WHERE t.nk = 'diabetes' GROUP BY 1) m ON {nk('a.StateCode')} = m.nk"""
