@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 import pytest
 
@@ -18,6 +19,8 @@ def spark():
                                                "spark.driver.memory": "8g"})
     s.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(s, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    # Each test session builds its own stored tables.
+    s.conf.set("spark.vitalgrid.namespace", f"test-{uuid.uuid4().hex[:8]}")
     yield s
 
 

@@ -31,4 +31,6 @@ def test_year_filter_prunes_fact_partitions(spark, sf001):
 def test_profile_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(jobs.value_checks(spark, sf001))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
-    assert "ReadSchema: struct<YearStart:string,DataValue:string>" in scan
+    schema = scan.split("ReadSchema: struct<", 1)[1].rsplit(">", 1)[0]
+    data = [f.split(":")[0] for f in schema.split(",") if not f.startswith("_tmp_metadata")]
+    assert sorted(data) == ["DataValue", "YearStart"]

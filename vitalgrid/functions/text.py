@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 # Characters treated as whitespace when text is stripped: ASCII whitespace,
 # the no-break space and the other Unicode space separators, plus the
 # information separators that Python's str.strip() also removes.
-WHITESPACE_CLASS = (
-    "[\\s\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-    "\u001c-\u001f]"
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
-_STRIP_PATTERN = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 # Decimal text: optional sign, digits with an optional point, optional
 # exponent. Thousands separators, NaN and infinity do not qualify.
@@ -32,8 +32,12 @@ def col_of(c: str | Column) -> Column:
 
 
 def strip_ws(c: str | Column) -> Column:
-    """Remove leading and trailing Unicode whitespace (tabs, no-break spaces)."""
-    return F.regexp_replace(col_of(c), _STRIP_PATTERN, "")
+    """Remove leading and trailing Unicode whitespace (tabs, no-break spaces).
+
+    A character-set trim: it looks only at the ends of the text, so long
+    values cost no more than short ones.
+    """
+    return F.trim(col_of(c), F.lit(WHITESPACE_CHARS))
 
 
 def name_key(c: str | Column) -> Column:

@@ -33,9 +33,10 @@ def _model(spark: SparkSession, tables_dir: str):
 # --- Warehouse -------------------------------------------------------------------------------
 
 def warehouse_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full refresh of the star schema; returns the new fact table."""
-    root = new_run_dir(spark, "warehouse_rebuild")
-    wh = WH.rebuild_warehouse(spark, _staging(spark, tables_dir, True), root)
+    """Full refresh of the star schema; reports switch to it once it is complete."""
+    root = WH.warehouse_root_for(spark, tables_dir)
+    wh = WH.rebuild_warehouse(spark, _staging(spark, tables_dir), root,
+                              positioned=_staging(spark, tables_dir, True))
     return wh.fact
 
 
@@ -213,8 +214,7 @@ def staging_infer_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def infer_storage_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     from .operators import profiling as P
-    raw = _staging(spark, tables_dir)
-    return P.infer_storage_types(raw, P.staging_infer_schema(raw))
+    return P.infer_storage_types(_staging(spark, tables_dir))
 
 
 # --- Profiling of the raw extract ------------------------------------------------------------
@@ -283,17 +283,20 @@ def sample_top_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- Extract-side ETL ------------------------------------------------------------------------
 
+def _cleaned_root(spark: SparkSession, tables_dir: str) -> str:
+    from .session import store_root
+    sig = WH.input_signature(f"{tables_dir.rstrip('/')}/health_indicators.parquet")
+    return f"{store_root(spark)}/cleaned/{sig}"
+
+
 def ensure_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored cleaned extract for the current input, cleaned on first use."""
-    from .operators import cleaning as C
-    from .sources.store import _read_text_file, _write_text_file
-    from .session import work_root
-    sig = WH.input_signature(f"{tables_dir.rstrip('/')}/health_indicators.parquet")
-    root = f"{work_root(spark)}/vitalgrid/cleaned/{sig}"
-    if _read_text_file(spark, f"{root}/_DONE") is None:
-        _run_etl(spark, tables_dir, root)
-        _write_text_file(spark, f"{root}/_DONE", "cleaned")
-    return spark.read.parquet(f"{root}/cleaned")
+    from .sources.store import _read_text_file
+    root = _cleaned_root(spark, tables_dir)
+    version = _read_text_file(spark, f"{root}/_CURRENT")
+    if version is None:
+        return etl_clean_run(spark, tables_dir)
+    return spark.read.parquet(f"{root}/{version}/cleaned")
 
 
 def _run_etl(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
@@ -314,8 +317,13 @@ def _run_etl(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
 
 
 def etl_clean_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the extract-side ETL into a fresh folder and return the cleaned rows."""
-    return _run_etl(spark, tables_dir, new_run_dir(spark, "etl_clean_run"))
+    """Run the extract-side ETL and make its output the stored cleaned extract."""
+    from .sources.store import _write_text_file
+    root = _cleaned_root(spark, tables_dir)
+    version = f"{root}/run-{new_run_dir(spark, 'x').rsplit('/', 1)[1]}"
+    cleaned = _run_etl(spark, tables_dir, version)
+    _write_text_file(spark, f"{root}/_CURRENT", version.rsplit("/", 1)[1])
+    return cleaned
 
 
 def natural_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:

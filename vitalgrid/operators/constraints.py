@@ -158,14 +158,14 @@ def check_table(df: DataFrame, spec: TableSpec, accepted_parents: dict[str, Data
     rounds of a self-reference so plans stay short).
     """
     save = save or (lambda x: x)
-    base = save(row_rule_failures(df, spec))
     outside = [fk for fk in spec.foreign_keys if fk.parent != spec.name]
     own = [fk for fk in spec.foreign_keys if fk.parent == spec.name]
-    flagged = base.withColumn("_orphan", F.lit(False))
+    flagged = row_rule_failures(df, spec).withColumn("_orphan", F.lit(False))
     for fk in outside:
         flagged = _mark_orphans(flagged, accepted_parents[fk.parent], fk)
-    flagged = save(flagged)
     if own:
+        # Each round reads the previous round's stored result, so plans stay short.
+        flagged = save(flagged)
         previous = -1
         for _ in range(max_rounds):
             ok = flagged.where((F.size("_reasons") == 0) & ~F.col("_orphan"))

@@ -62,7 +62,8 @@ def insert_new(existing: DataFrame | None, candidates: DataFrame, spec: Dimensio
     if existing is not None:
         known = existing.select(name_key(spec.name_col).alias(NK))
         new = candidates.join(known, NK, "left_anti")
-    numbered = sequential_ids(new, order or [NK], spec.id_col, offset=max_id(existing, spec.id_col))
+    numbered = sequential_ids(new, order or [NK], spec.id_col, offset=max_id(existing, spec.id_col),
+                              bounded=True)
     cols = [spec.id_col, spec.name_col, *spec.attrs]
     added = numbered.select(*cols, *[F.lit(None).cast("string").alias(c) for c in spec.extra_nulls],
                             at.alias("CreatedAt"))
@@ -131,7 +132,7 @@ def insert_new_strata(existing: DataFrame | None, candidates: DataFrame, at: Col
         known = existing.select("StratifCategoryID", name_key("StratificationValue").alias(NK))
         new = candidates.join(known, ["StratifCategoryID", NK], "left_anti")
     numbered = sequential_ids(new, ["_cnk", NK], "StratificationID",
-                              offset=max_id(existing, "StratificationID"))
+                              offset=max_id(existing, "StratificationID"), bounded=True)
     added = numbered.select("StratificationID", "StratifCategoryID", "StratificationValue",
                             at.alias("CreatedAt"))
     return added if existing is None else existing.unionByName(added)

@@ -5,30 +5,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup table may have to be broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest lookup table, in bytes, that is broadcast to every task.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking its row count.
+def plan_size_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` (exact file size for a stored table)."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
 
-    Meant for stored lookup tables (dimensions, per-state aggregates), whose
-    count is a cheap scan.  Above the bound the planner's shuffle join is used.
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast ``df`` only when its size is known to be below ``max_bytes``.
+
+    Lookup tables here are stored dimensions or aggregates of them; for a
+    scan, filter or projection of stored files the estimate is bounded by the
+    files' size, so no job is needed to check it.  Above the bound, or when
+    no estimate exists, the planner's shuffle join is used instead.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = plan_size_bytes(df)
+    return F.broadcast(df) if size is not None and size <= max_bytes else df
 
 
 def sequential_ids(df: DataFrame, order: list[str | Column], id_col: str, offset: int = 0,
-                   id_type: str = "int") -> DataFrame:
+                   id_type: str = "int", bounded: bool = False) -> DataFrame:
     """Number rows 1..n (plus ``offset``) in the order of ``order``.
 
-    Equal to ``offset + row_number() over (order by ...)`` but without moving
-    every row to one task: rows are range-partitioned on the order, numbered
-    inside each partition, and shifted by the running count of the preceding
-    partitions (a table with one row per partition).  ``order`` should be
-    unique so the numbering does not depend on the partitioning.
+    Equal to ``offset + row_number() over (order by ...)``.  With ``bounded``
+    (dimension members, whose number is bounded by a code list rather than by
+    the data volume) that window runs as one small stage.  Otherwise rows are
+    range-partitioned on the order, numbered inside each partition, and
+    shifted by the running count of the preceding partitions (a table with
+    one row per partition), so no task holds more than its range.  ``order``
+    should be unique so the numbering does not depend on the partitioning.
     """
+    if bounded:
+        w = Window.orderBy(*order)
+        return df.withColumn(id_col, (F.lit(offset) + F.row_number().over(w)).cast(id_type))
     spark = df.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = (df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)

@@ -230,54 +230,52 @@ MISSING_TOKENS = ["", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null"]
 INTEGER_TEXT_RE = r"^[+-]?[0-9]+$"
 
 
+def _inference_stats(df: DataFrame) -> DataFrame:
+    """Per column: missing cells, other cells, non-integer and non-numeric others, width."""
+    cells = unpivot(df, _data_columns(df))
+    s = F.trim(F.col("value"))
+    missing = F.col("value").isNull() | s.isin(MISSING_TOKENS)
+    other = ~missing
+    return cells.groupBy("position", "column_name").agg(
+        F.sum(missing.cast("long")).alias("missing"),
+        F.sum(other.cast("long")).alias("_v"),
+        F.sum((other & ~s.rlike(INTEGER_TEXT_RE)).cast("long")).alias("_ni"),
+        F.sum((other & ~s.rlike(DECIMAL_TEXT)).cast("long")).alias("_nd"),
+        F.max(F.coalesce(F.length("value"), F.lit(3))).alias("width"))
+
+
+def _inferred_type() -> Column:
+    return (F.when(F.col("_v") == 0, "string").when(F.col("_ni") == 0, "bigint")
+            .when(F.col("_nd") == 0, "double").otherwise("string"))
+
+
 def staging_infer_schema(df: DataFrame) -> DataFrame:
-    """Type each text column from all of its values: bigint, double or string."""
-    cols = _data_columns(df)
-    aggs = []
-    for i, c in enumerate(cols):
-        s = F.trim(F.col(c))
-        missing = F.col(c).isNull() | s.isin(MISSING_TOKENS)
-        aggs += [F.sum(missing.cast("long")).alias(f"_m{i}"),
-                 F.sum((~missing & ~s.rlike(INTEGER_TEXT_RE)).cast("long")).alias(f"_ni{i}"),
-                 F.sum((~missing & ~s.rlike(DECIMAL_TEXT)).cast("long")).alias(f"_nd{i}"),
-                 F.sum((~missing).cast("long")).alias(f"_v{i}")]
-    one = df.agg(*aggs)
-
-    def inferred(i: int) -> Column:
-        v, ni, nd = (F.coalesce(F.col(f"_{p}{i}"), F.lit(0)) for p in ("v", "ni", "nd"))
-        return (F.when(v == 0, "string").when(ni == 0, "bigint").when(nd == 0, "double")
-                .otherwise("string"))
+    """Type each text column from all of its values: bigint, double or string.
 
-    stack = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"),
-                               inferred(i).alias("inferred_type"),
-                               F.coalesce(F.col(f"_m{i}"), F.lit(0)).cast("long").alias("missing"))
-                      for i, c in enumerate(cols)])
-    return one.select(F.inline(stack)).select(F.col("position").cast("int"), "column_name",
-                                              "inferred_type", "missing")
+    One scan: cells are unpivoted and counted per column with partial
+    aggregation, so the generated code stays small for wide extracts.
+    """
+    return _inference_stats(df).select(
+        F.col("position").cast("int"), "column_name", _inferred_type().alias("inferred_type"),
+        F.col("missing").cast("long")).orderBy("position")
 
 
-def infer_storage_types(df: DataFrame, inferred: DataFrame) -> DataFrame:
+def infer_storage_types(df: DataFrame) -> DataFrame:
     """Storage type per column: INT, DECIMAL(18, 4), BOOLEAN, VARCHAR(w) or TEXT.
 
-    Text width is the longest value in characters (a NULL counts as 3, the
-    length of its text form), at least 255.
+    Types come from ``staging_infer_schema``'s rule; text width is the longest
+    value in characters (a NULL counts as 3, the length of its text form), at
+    least 255.  Computed in the same single scan.
     """
-    cols = _data_columns(df)
-    one = df.agg(*[F.max(F.coalesce(F.length(F.col(c).cast("string")), F.lit(3))).alias(f"_l{i}")
-                   for i, c in enumerate(cols)])
-    stack = F.array(*[F.struct(F.lit(i + 1).alias("position"),
-                               F.coalesce(F.col(f"_l{i}"), F.lit(3)).alias("width"))
-                      for i, c in enumerate(cols)])
-    widths = one.select(F.inline(stack))
-    t = F.col("inferred_type")
+    t = _inferred_type()
     sql = (F.when(t == "bigint", "INT").when(t == "double", "DECIMAL(18, 4)")
            .when(t == "boolean", "BOOLEAN")
            .when(t == "string", F.concat(F.lit("VARCHAR("),
                                          F.greatest(F.lit(255), F.col("width")).cast("string"),
                                          F.lit(")")))
            .otherwise("TEXT"))
-    return inferred.join(widths, "position").select(
-        F.col("position").cast("int"), "column_name", sql.alias("sql_type"))
+    return _inference_stats(df).select(F.col("position").cast("int"), "column_name",
+                                       sql.alias("sql_type")).orderBy("position")
 
 
 def question_summary(df: DataFrame, question: str = "Question", code: str = "QuestionID",

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ..functions.text import name_key
 from ..operators import bridge as B
 from ..operators.keys import broadcast_if_small
-from ..session import work_root
+from ..session import store_root
 from ..sources.store import _read_text_file, _write_text_file, path_exists
 from ..sources.tables import read_table
 from .warehouse import Warehouse, at_column, input_signature, utc_now
@@ -59,7 +59,7 @@ def ensure_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored bridge for these business tables, loaded on first use."""
     sig = "".join(input_signature(f"{tables_dir.rstrip('/')}/{t}.parquet")
                   for t in ("cust_profile", "cust_address", "employer_account"))
-    root = f"{work_root(spark)}/vitalgrid/bridge/{sig[:32]}"
+    root = f"{store_root(spark)}/bridge/{sig[:32]}"
     table = f"{root}/bridge"
     if _read_text_file(spark, f"{root}/_DONE") is None:
         load_bridge(spark, read_business(spark, tables_dir), table)

@@ -19,6 +19,7 @@ import os
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from ..operators import dimensions as D
 from ..operators import facts as FX
 from ..operators.keys import broadcast_if_small, max_id
 from ..schemas import STAGING_COLUMNS
-from ..session import work_root
+from ..session import store_root
 from ..sources.store import _read_text_file, _write_text_file, path_exists
 from ..sources.tables import POSITION, ensure_position, read_table
 
@@ -93,23 +94,46 @@ def _version_saver(spark: SparkSession, version_dir: str):
 
 
 def rebuild_warehouse(spark: SparkSession, staging: DataFrame, root: str,
-                      at: dt.datetime | None = None) -> Warehouse:
-    """Full refresh from the raw extract into a new version under ``root``."""
+                      at: dt.datetime | None = None,
+                      positioned: DataFrame | None = None) -> Warehouse:
+    """Full refresh from the raw extract into a new version under ``root``.
+
+    ``positioned`` is the same extract with its file positions (the fact
+    ids); dimensions read ``staging``, which needs no positions.
+    """
     at = at or utc_now()
     atc = at_column(at)
     version = f"version-{int(at.timestamp() * 1e6):020d}-{uuid.uuid4().hex[:8]}"
     vdir = f"{root}/{version}"
-    staged = ensure_position(staging)
-    dims = build_dimensions(staged, atc, save=_version_saver(spark, vdir))
-    classified = FX.classify(staged, dims)
-    facts = FX.fact_rows(classified, atc, POSITION)
-    (facts.repartition("YearStart").sortWithinPartitions("LocationID", "TopicID")
-     .write.mode("errorifexists").partitionBy("YearStart").parquet(f"{vdir}/fact"))
-    FX.reject_rows(classified).write.mode("errorifexists").parquet(f"{vdir}/rejects")
+    # Dimensions read the plain extract; only the fact needs file positions (its ids).
+    plain = staging.drop(POSITION) if POSITION in staging.columns else staging
+    dims = build_dimensions(plain, atc, save=_version_saver(spark, vdir))
+    staged = positioned if positioned is not None else ensure_position(staging)
+    # Facts and rejects come from one classification pass; a lost executor
+    # recomputes its cached blocks from the lineage.
+    classified = FX.classify(staged, dims).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_fact(FX.fact_rows(classified, atc, POSITION), f"{vdir}/fact")
+        FX.reject_rows(classified).write.mode("errorifexists").parquet(f"{vdir}/rejects")
+    finally:
+        classified.unpersist()
     _write_text_file(spark, f"{root}/_CURRENT", version)
     return load_warehouse(spark, root)
 
 
+def write_fact(facts: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write facts partitioned by start year, files sorted by location and topic.
+
+    Range partitioning on (year, location, topic) balances the write tasks
+    even when one year or one state holds most rows, keeps each task to a few
+    year folders, and gives every file narrow min/max ranges for skipping.
+    """
+    n = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    order = ["YearStart", "LocationID", "TopicID"]
+    (facts.repartitionByRange(n, *order).sortWithinPartitions(*order)
+     .write.mode(mode).partitionBy("YearStart").parquet(path))
+
+
 def load_warehouse(spark: SparkSession, root: str) -> Warehouse:
     """Read the current version of a warehouse written by ``rebuild_warehouse``."""
     version = _read_text_file(spark, f"{root}/_CURRENT")
@@ -140,7 +164,7 @@ def input_signature(path: str) -> str:
 
 def warehouse_root_for(spark: SparkSession, tables_dir: str) -> str:
     sig = input_signature(f"{tables_dir.rstrip('/')}/health_indicators.parquet")
-    return f"{work_root(spark)}/vitalgrid/warehouse/{sig}"
+    return f"{store_root(spark)}/warehouse/{sig}"
 
 
 def ensure_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
@@ -151,8 +175,9 @@ def ensure_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
     """
     root = warehouse_root_for(spark, tables_dir)
     if _read_text_file(spark, f"{root}/_CURRENT") is None:
-        staging = read_table(spark, tables_dir, "health_indicators", with_position=True)
-        return rebuild_warehouse(spark, staging, root)
+        return rebuild_warehouse(
+            spark, read_table(spark, tables_dir, "health_indicators"), root,
+            positioned=read_table(spark, tables_dir, "health_indicators", with_position=True))
     return load_warehouse(spark, root)
 
 
@@ -214,8 +239,7 @@ def append_batches(spark: SparkSession, batches: list[DataFrame], root: str,
         offset = max_id(spark.read.parquet(fact_dir), "ObservationID") \
             if path_exists(spark, fact_dir) else 0
         classified = FX.classify(staged, new_dims)
-        FX.fact_rows(classified, atc, POSITION, id_offset=offset).write.mode("append") \
-            .partitionBy("YearStart").parquet(fact_dir)
+        write_fact(FX.fact_rows(classified, atc, POSITION, id_offset=offset), fact_dir, "append")
         for name, df in new_dims.items():
             tagged = df.select("*", F.lit(i).alias("first_batch"))
             if name in first_seen:

@@ -21,26 +21,54 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def _file_columns(scan: DataFrame) -> DataFrame:
+    return scan.select("*", F.col("_metadata.file_path").alias("_file"),
+                       F.col("_metadata.row_index").alias("_row_index"))
+
+
+def _positions(with_files: DataFrame, out: str) -> DataFrame:
+    """Join per-file row offsets onto rows carrying ``_file`` and ``_row_index``."""
+    offsets = (with_files.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_offset", F.coalesce(
+                   F.sum("_n").over(Window.orderBy("_file").rowsBetween(
+                       Window.unboundedPreceding, -1)), F.lit(0)))
+               .select("_file", "_offset"))
+    # One row per file, so the offsets table is broadcast.
+    return (with_files.join(F.broadcast(offsets), "_file")
+            .withColumn(out, F.col("_offset") + F.col("_row_index") + 1)
+            .drop("_offset"))
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str,
                with_position: bool = False) -> DataFrame:
-    """Read ``name`` from a folder holding one Parquet dataset per table."""
-    df = spark.read.parquet(table_path(tables_dir, name))
-    return add_file_position(df) if with_position else df
+    """Read ``name`` from a folder holding one Parquet dataset per table.
+
+    A large table arrives as many files and splits, so its scan is already
+    spread over the cluster.  A table stored as one or two row groups would be
+    scanned by one or two tasks; such a scan is spread over the session's
+    parallelism by a hash of (file, row index): deterministic on retry, no
+    sort, and no data column is read for it, so unused columns are still
+    pruned.  Positions are taken before the spread, so file order survives.
+    """
+    scan = spark.read.parquet(table_path(tables_dir, name))
+    data_cols = scan.columns
+    splits = scan.rdd.getNumPartitions()
+    target = spark.sparkContext.defaultParallelism
+    spread = splits < target
+    if not with_position and not spread:
+        return scan
+    rows = _file_columns(scan)
+    if with_position:
+        rows = _positions(rows, POSITION)
+    if spread:
+        rows = rows.repartition(target, F.xxhash64("_file", "_row_index"))
+    return rows.select(*data_cols, *([POSITION] if with_position else []))
 
 
 def add_file_position(df: DataFrame, out: str = POSITION) -> DataFrame:
     """Add the 1-based row position in file order to a Parquet scan."""
     data_cols = df.columns
-    scan = df.select("*", F.col("_metadata.file_path").alias("_file"),
-                     F.col("_metadata.row_index").alias("_row_index"))
-    # One row per file; ordered by path so multi-file tables number stably.
-    offsets = (scan.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-               .withColumn("_offset", F.coalesce(
-                   F.sum("_n").over(Window.orderBy("_file").rowsBetween(
-                       Window.unboundedPreceding, -1)), F.lit(0)))
-               .select("_file", "_offset"))
-    return (scan.join(F.broadcast(offsets), "_file")
-            .select(*data_cols, (F.col("_offset") + F.col("_row_index") + 1).alias(out)))
+    return _positions(_file_columns(df), out).select(*data_cols, out)
 
 
 def add_partition_position(df: DataFrame, out: str = POSITION) -> DataFrame:
