@@ -43,11 +43,17 @@ CATEGORIES = DimensionSpec("category", "StratifCategoryID", "CategoryName", (),
 
 
 def members(rows: DataFrame, name_col: str, attrs: list[str]) -> DataFrame:
-    """One row per natural key: smallest spelling and smallest attribute tuple."""
+    """One row per natural key: smallest spelling and smallest attribute tuple.
+
+    ``min`` over text cannot use hash aggregation, so rows are first reduced
+    to distinct tuples (a keys-only hash aggregate, combined map-side) and the
+    minimums are taken over that small set.
+    """
     aggs = [F.min(name_col).alias(name_col)]
     if attrs:
         aggs.append(F.min(F.struct(*attrs)).alias("_attrs"))
-    out = rows.groupBy(name_key(name_col).alias(NK)).agg(*aggs)
+    distinct = rows.select(name_key(name_col).alias(NK), name_col, *attrs).distinct()
+    out = distinct.groupBy(NK).agg(*aggs)
     return out.select(NK, name_col, *[F.col(f"_attrs.{a}").alias(a) for a in attrs])
 
 
@@ -126,6 +132,73 @@ def stratum_candidates(staging: DataFrame, categories: DataFrame) -> DataFrame:
             .agg(F.min("StratificationValue").alias("StratificationValue")))
 
 
+def candidate_rows(staging: DataFrame) -> DataFrame:
+    """Every dimension's candidate tuples from one scan, reduced per key.
+
+    Each staging row emits one (dim, k1, k2, name, a1, a2) tuple per dimension
+    it touches (three for the stratum slots); one grouped aggregate keeps the
+    smallest spelling and the smallest attribute pair per key.  The result is
+    bounded by the dimensions' sizes, so the six loaders below read a small
+    table instead of scanning the extract six times.
+    """
+    s = lambda c: F.col(c)
+    none = F.lit(None).cast("string")
+
+    def t(cond, dim, k1, k2, name, a1=none, a2=none):
+        return F.when(cond, F.struct(F.lit(dim).alias("dim"), k1.alias("k1"), k2.alias("k2"),
+                                     name.alias("name"), a1.alias("a1"), a2.alias("a2")))
+
+    tuples = [
+        t(is_present("Topic"), "topic", name_key("Topic"), none, s("Topic"), s("TopicID")),
+        t(is_present("LocationAbbr") & is_present("LocationDesc"), "location",
+          name_key("LocationAbbr"), none, s("LocationAbbr"), s("LocationDesc"), s("Geolocation")),
+        t(is_present("DataValueType"), "value_type", name_key("DataValueType"), none,
+          s("DataValueType"), s("DataValueUnit")),
+        t(is_present("Question") & is_present("Topic"), "question", name_key("Question"),
+          name_key("Topic"), s("Question"), s("QuestionID")),
+    ]
+    for i in (1, 2, 3):
+        cat, val = f"StratificationCategory{i}", f"Stratification{i}"
+        tuples.append(t(is_present(cat), "category", name_key(cat), none, s(cat)))
+        tuples.append(t(is_present(cat) & is_present(val), "stratum", name_key(cat), name_key(val),
+                        s(val)))
+    # Distinct tuples first (hash aggregate, combined map-side); the text
+    # minimums then run over that small set.
+    exploded = staging.select(F.inline(F.array_compact(F.array(*tuples)))).distinct()
+    return (exploded.groupBy("dim", "k1", "k2")
+            .agg(F.min("name").alias("name"), F.min(F.struct("a1", "a2")).alias("_a"))
+            .select("dim", "k1", "k2", "name", F.col("_a.a1").alias("a1"),
+                    F.col("_a.a2").alias("a2")))
+
+
+def members_from(cands: DataFrame, dim: str, name_col: str, attrs: list[str]) -> DataFrame:
+    """Members of a single-key dimension from the reduced candidates."""
+    picked = cands.where(F.col("dim") == dim)
+    return picked.select(F.col("k1").alias(NK), F.col("name").alias(name_col),
+                         *[F.col(f"a{i + 1}").alias(a) for i, a in enumerate(attrs)])
+
+
+def question_members_from(cands: DataFrame, topics: DataFrame) -> DataFrame:
+    """Questions whose topic is a member; the smallest (code, topic) pair wins."""
+    t = broadcast_if_small(topics.select(name_key("TopicName").alias("k2"), "TopicID",
+                                         F.col("TopicName").alias("_tname")))
+    rows = cands.where(F.col("dim") == "question").join(t, "k2")
+    return (rows.groupBy(F.col("k1").alias(NK))
+            .agg(F.min("name").alias("QuestionText"),
+                 F.min(F.struct(F.col("a1").alias("QuestionCode"), "_tname", "TopicID")).alias("_a"))
+            .select(NK, "QuestionText", F.col("_a.QuestionCode").alias("QuestionCode"),
+                    F.col("_a.TopicID").alias("TopicID")))
+
+
+def stratum_members_from(cands: DataFrame, categories: DataFrame) -> DataFrame:
+    """(category, value) pairs whose category is a member."""
+    c = broadcast_if_small(categories.select(name_key("CategoryName").alias("k1"),
+                                             "StratifCategoryID"))
+    rows = cands.where(F.col("dim") == "stratum").join(c, "k1")
+    return rows.select(F.col("k1").alias("_cnk"), "StratifCategoryID", F.col("k2").alias(NK),
+                       F.col("name").alias("StratificationValue"))
+
+
 def insert_new_strata(existing: DataFrame | None, candidates: DataFrame, at: Column) -> DataFrame:
     new = candidates
     if existing is not None:
@@ -140,8 +213,7 @@ def insert_new_strata(existing: DataFrame | None, candidates: DataFrame, at: Col
 
 def conflict_rows(rows: DataFrame, dimension: str, name_col: str, attrs: list[str]) -> DataFrame:
     """Per natural key, each distinct attribute tuple other than the kept one."""
-    tuples = rows.groupBy(name_key(name_col).alias(NK), *attrs).agg(
-        F.min(name_col).alias("_spelling"))
+    tuples = rows.select(name_key(name_col).alias(NK), *attrs).distinct()
     kept = members(rows, name_col, attrs).select(
         NK, F.col(name_col).alias("natural_key"), F.struct(*attrs).alias("_kept"))
     joined = tuples.join(kept, NK)

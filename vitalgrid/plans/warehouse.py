@@ -62,26 +62,33 @@ def at_column(at: dt.datetime) -> Column:
 
 def build_dimensions(staging: DataFrame, at: Column, existing: dict[str, DataFrame] | None = None,
                      save=None) -> dict[str, DataFrame]:
-    """Load the six dimensions, parents first.
+    """Load the six dimensions, parents first, from one scan of the extract.
 
-    ``save(name, df) -> df`` materialises each dimension before its children
-    read it; without it the result stays a lazy plan (fine for small inputs).
+    The extract is reduced once to per-key candidates (``candidate_rows``);
+    ``save(name, df) -> df`` materialises the candidates and each dimension
+    before its children read it; without it the result stays a lazy plan.
     """
     existing = existing or {}
     save = save or (lambda name, df: df)
+    cands = save("candidates", D.candidate_rows(staging))
     out: dict[str, DataFrame] = {}
     out["topics"] = save("topics", D.insert_new(
-        existing.get("topics"), D.topic_candidates(staging), D.TOPICS, at))
+        existing.get("topics"), D.members_from(cands, "topic", "TopicName", ["TopicCode"]),
+        D.TOPICS, at))
     out["locations"] = save("locations", D.insert_new(
-        existing.get("locations"), D.location_candidates(staging), D.LOCATIONS, at))
+        existing.get("locations"),
+        D.members_from(cands, "location", "LocationAbbr", ["LocationDesc", "Geolocation"]),
+        D.LOCATIONS, at))
     out["value_types"] = save("value_types", D.insert_new(
-        existing.get("value_types"), D.value_type_candidates(staging), D.VALUE_TYPES, at))
+        existing.get("value_types"),
+        D.members_from(cands, "value_type", "TypeName", ["UnitOfMeasure"]), D.VALUE_TYPES, at))
     out["questions"] = save("questions", D.insert_new(
-        existing.get("questions"), D.question_candidates(staging, out["topics"]), D.QUESTIONS, at))
+        existing.get("questions"), D.question_members_from(cands, out["topics"]), D.QUESTIONS, at))
     out["categories"] = save("categories", D.insert_new(
-        existing.get("categories"), D.category_candidates(staging), D.CATEGORIES, at))
+        existing.get("categories"), D.members_from(cands, "category", "CategoryName", []),
+        D.CATEGORIES, at))
     out["strata"] = save("strata", D.insert_new_strata(
-        existing.get("strata"), D.stratum_candidates(staging, out["categories"]), at))
+        existing.get("strata"), D.stratum_members_from(cands, out["categories"]), at))
     return out
 
 
