@@ -310,8 +310,12 @@ def _run_etl(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     cleaned = C.clean_observations(raw, WH.at_column(WH.utc_now()))
     cleaned.write.parquet(f"{out}/cleaned")
     stored = spark.read.parquet(f"{out}/cleaned")
-    for name, frame in C.natural_dimensions(stored).items():
-        frame.write.parquet(f"{out}/natural_{name}")
+    # The four natural dimension frames land in one write, one folder each.
+    frames = list(C.natural_dimensions(stored).values())
+    natural = frames[0]
+    for f in frames[1:]:
+        natural = natural.unionByName(f)
+    natural.write.partitionBy("dimension").parquet(f"{out}/natural_dimensions")
     C.etl_run_report(raw, stored).write.parquet(f"{out}/report_run")
     return stored
 
@@ -417,7 +421,13 @@ def business_tables_load_checked(spark: SparkSession, tables_dir: str) -> DataFr
     seq = itertools.count()
 
     def save(name: str, kind: str, df: DataFrame) -> DataFrame:
-        path = f"{root}/{kind}/{name}" if kind != "work" else f"{root}/work/{name}-{next(seq)}"
+        if kind == "checked":
+            # Accepted and rejected rows of a table land in one write, one folder each.
+            path = f"{root}/tables/{name}"
+            status = F.when(F.size("_reasons") == 0, "accepted").otherwise("rejected")
+            df.withColumn("status", status).write.partitionBy("status").parquet(path)
+            return spark.read.parquet(path).drop("status")
+        path = f"{root}/work/{name}-{next(seq)}"
         df.write.parquet(path)
         return spark.read.parquet(path)
 

@@ -152,6 +152,11 @@ def _mark_orphans(flagged: DataFrame, parent: DataFrame, fk: ForeignKey) -> Data
 
 def check_table(df: DataFrame, spec: TableSpec, accepted_parents: dict[str, DataFrame],
                 save=None, max_rounds: int = 50) -> CheckedTable:
+    return split_checked(df, spec.name, checked_frame(df, spec, accepted_parents, save, max_rounds))
+
+
+def checked_frame(df: DataFrame, spec: TableSpec, accepted_parents: dict[str, DataFrame],
+                  save=None, max_rounds: int = 50) -> DataFrame:
     """Apply all rules of ``spec``; ``accepted_parents`` holds the parents' accepted rows.
 
     ``save(df) -> df`` materialises intermediate results (used between
@@ -175,9 +180,18 @@ def check_table(df: DataFrame, spec: TableSpec, accepted_parents: dict[str, Data
             previous = n
             for fk in own:
                 flagged = save(_mark_orphans(flagged, ok, fk))
+    return checked_rows(flagged)
+
+
+def checked_rows(flagged: DataFrame) -> DataFrame:
+    """Distinct rows with ``_reasons``: every failed rule, orphan last."""
     reasons = F.when(F.col("_orphan"), F.concat("_reasons", F.array(F.lit("orphan")))).otherwise(
         F.col("_reasons"))
-    final = flagged.withColumn("_reasons", reasons).drop("_orphan")
+    return flagged.withColumn("_reasons", reasons).drop("_orphan")
+
+
+def split_checked(df: DataFrame, name: str, final: DataFrame) -> CheckedTable:
+    """Accepted rows, rejected rows with reasons, and the report of one checked table."""
     accepted = final.where(F.size("_reasons") == 0).drop("_reasons")
     rejected = final.where(F.size("_reasons") > 0).withColumnRenamed("_reasons", "reasons")
     counts = final.agg(
@@ -187,7 +201,7 @@ def check_table(df: DataFrame, spec: TableSpec, accepted_parents: dict[str, Data
         *[F.sum(F.array_contains("_reasons", r).cast("long")).alias(r) for r in REASONS])
     rows_in = df.agg(F.count(F.lit(1)).alias("rows_in"))
     report = rows_in.crossJoin(counts).select(
-        F.lit(spec.name).alias("table_name"), F.col("rows_in").cast("long"),
+        F.lit(name).alias("table_name"), F.col("rows_in").cast("long"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
           for c in ["accepted", "rejected", *REASONS]])
     return CheckedTable(accepted=accepted, rejected=rejected, report=report)
@@ -197,8 +211,10 @@ def load_checked_tables(frames: dict[str, DataFrame], specs: dict[str, TableSpec
                         order: list[str], save=None) -> dict[str, CheckedTable]:
     """Check the supplied tables parents first; children see only accepted parents.
 
-    ``save(name, kind, df) -> df`` writes a result and reads it back; it is
-    called for each table's accepted and rejected rows before children run.
+    ``save(name, kind, df) -> df`` writes a result and reads it back.  Each
+    table's checked rows (with their reasons) are saved once, before its
+    children run; accepted rows, rejected rows and the report are read from
+    that one stored result.
     """
     save = save or (lambda name, kind, df: df)
     out: dict[str, CheckedTable] = {}
@@ -210,10 +226,9 @@ def load_checked_tables(frames: dict[str, DataFrame], specs: dict[str, TableSpec
         for fk in spec.foreign_keys:
             if fk.parent != name and fk.parent not in accepted and fk.parent in frames:
                 raise ValueError(f"{name} is loaded before its parent {fk.parent}")
-        checked = check_table(frames[name], spec, accepted,
+        final = checked_frame(frames[name], spec, accepted,
                               save=lambda df, n=name: save(n, "work", df))
-        acc = save(name, "accepted", checked.accepted)
-        rej = save(name, "rejected", checked.rejected)
-        accepted[name] = acc
-        out[name] = CheckedTable(accepted=acc, rejected=rej, report=checked.report)
+        result = split_checked(frames[name], name, save(name, "checked", final))
+        accepted[name] = result.accepted
+        out[name] = result
     return out
