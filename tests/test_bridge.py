@@ -32,6 +32,14 @@ def test_bridge_load_matches_reference_and_is_idempotent(spark, odd, scratch):
     assert again.agg(F.min("BridgeID")).first()[0] >= 1
 
 
+def test_upsert_pairs_match_reference(spark, odd):
+    out = jobs.bridge_upsert(spark, odd)
+    assert_matches(out, odd, S.BRIDGE_UPSERT_PAIRS_SQL,
+                   columns=["RecordType", "CustomerKey", "AccountKey", "StateCode"])
+    assert out.select("BridgeID").distinct().count() == out.count()
+    assert out.select("LastUpdated").distinct().count() == 1
+
+
 def test_arrival_jobs_match_reference(spark, odd):
     assert_matches(jobs.arrival_lateness(spark, odd), odd, A.ARRIVAL_LATENESS_SQL)
     assert_matches(jobs.bridge_growth_by_day(spark, odd), odd, A.BRIDGE_GROWTH_BY_DAY_SQL)

@@ -15,6 +15,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,11 +61,14 @@ def ensure_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     sig = "".join(input_signature(f"{tables_dir.rstrip('/')}/{t}.parquet")
                   for t in ("cust_profile", "cust_address", "employer_account"))
     root = f"{store_root(spark)}/bridge/{sig[:32]}"
-    table = f"{root}/bridge"
-    if _read_text_file(spark, f"{root}/_DONE") is None:
-        load_bridge(spark, read_business(spark, tables_dir), table)
-        _write_text_file(spark, f"{root}/_DONE", "bridge")
-    return spark.read.parquet(table).select(*B.BRIDGE_COLUMNS)
+    current = _read_text_file(spark, f"{root}/_CURRENT")
+    if current is None:
+        # Each build goes to its own folder and the pointer moves last, so two
+        # first calls running at once never append to the same table.
+        current = f"bridge-{uuid.uuid4().hex}"
+        load_bridge(spark, read_business(spark, tables_dir), f"{root}/{current}")
+        _write_text_file(spark, f"{root}/_CURRENT", current)
+    return spark.read.parquet(f"{root}/{current}").select(*B.BRIDGE_COLUMNS)
 
 
 def location_lookup(wh: Warehouse) -> DataFrame:

@@ -392,3 +392,17 @@ FROM (SELECT upper(trim(LocationState)) AS StateCode, count(*)::BIGINT AS n_acco
 LEFT JOIN (SELECT l.nk, avg(f.DataValue) AS diabetes_mean
            FROM fact f JOIN dim_locations l USING (LocationID) JOIN dim_topics t USING (TopicID)
            WHERE t.nk = 'diabetes' GROUP BY 1) m ON {nk('a.StateCode')} = m.nk"""
+
+# Pairs of the short-key upsert: any non-empty state; an account key with a NULL part is NULL.
+BRIDGE_UPSERT_PAIRS_SQL = """
+SELECT 'Customer' AS RecordType,
+       concat_ws('|', c.CustLastName, c.CustFirstName, strftime(c.CustDOB, '%Y-%m-%d')) AS CustomerKey,
+       NULL::VARCHAR AS AccountKey, upper(trim(a.CustState)) AS StateCode
+FROM cust_profile c JOIN cust_address a
+  ON c.CustLastName = a.CustLastName AND c.CustFirstName = a.CustFirstName AND c.CustDOB = a.CustDOB
+WHERE a.CustState IS NOT NULL AND trim(a.CustState) <> ''
+UNION
+SELECT 'Account', NULL, AccountName || '|' || CompanyCode || '|' || LocationZip,
+       upper(trim(LocationState))
+FROM employer_account WHERE LocationState IS NOT NULL AND trim(LocationState) <> ''
+"""
