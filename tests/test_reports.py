@@ -42,6 +42,9 @@ def test_risk_views_have_the_literal_row_count(spark, sf001):
     assert wide.count() == expected
     assert jobs.risk_compact(spark, sf001).count() == expected
     assert spark.table("customer_health_risk").count() == expected
+    by_sql = spark.sql("SELECT count(*) FROM integration_customer_health_risk").first()[0]
+    assert by_sql == expected
+    assert spark.sql("SELECT count(*) FROM dw_fact_health_observations").first()[0] > 0
 
 
 def test_unified_location_matches_reference(spark, odd):

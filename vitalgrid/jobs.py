@@ -118,9 +118,14 @@ def stratum_breakdown_rounded(spark: SparkSession, tables_dir: str) -> DataFrame
 # --- Bridge and integration ------------------------------------------------------------------
 
 def bridge_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the bridge into a fresh table; a second load adds nothing."""
-    table = f"{new_run_dir(spark, 'bridge_load')}/bridge"
-    return I.load_bridge(spark, I.read_business(spark, tables_dir), table)
+    """Build the bridge into a fresh table and write its per-record-type summary.
+
+    A second load onto the same table adds nothing.
+    """
+    run = new_run_dir(spark, "bridge_load")
+    bridge = I.load_bridge(spark, I.read_business(spark, tables_dir), f"{run}/bridge")
+    B.bridge_summary(bridge).write.parquet(f"{run}/summary")
+    return bridge
 
 
 def bridge_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,8 +146,11 @@ def unified_location(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def risk_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The risk view; every layer is also published as SQL views (``dw_*``, ``eda_*``,
+    ``integration_*``), the view itself as ``customer_health_risk``."""
     wh, bridge, biz = _model(spark, tables_dir)
     view = I.risk_wide(wh, bridge, biz)
+    I.publish_model(spark, wh, bridge, biz)
     I.publish_views(spark, {"customer_health_risk": view})
     return view
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import DECIMAL_TEXT, WHOLE_TEXT, parse_decimal_text, parse_whole_number, strip_ws
 from ..sources.tables import POSITION
+from .relational import first_distinct_per_group, top_values_per_group
 
 
 def _data_columns(df: DataFrame) -> list[str]:
@@ -294,25 +295,11 @@ def question_summary(df: DataFrame, question: str = "Question", code: str = "Que
         F.countDistinct("_code").cast("long").alias("n_indicators"),
         F.count(parse_decimal_text("_value", "double")).cast("long").alias("numeric_count"))
 
-    def most_frequent(c: str, name: str) -> DataFrame:
-        counts = base.where(F.col(c).isNotNull()).groupBy("Question", c).agg(
-            F.count(F.lit(1)).alias("_n"))
-        w = Window.partitionBy("Question").orderBy(F.desc("_n"), F.asc(c))
-        top = counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= 5)
-        return top.groupBy("Question").agg(F.array_join(F.transform(
-            F.sort_array(F.collect_list(F.struct("_r", c))), lambda s: s[c]), ", ").alias(name))
-
-    def first_seen(c: str, name: str) -> DataFrame:
-        firsts = base.where(F.col(c).isNotNull()).groupBy("Question", c).agg(
-            F.min("_pos").alias("_p"))
-        w = Window.partitionBy("Question").orderBy("_p")
-        top = firsts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= 5)
-        return top.groupBy("Question").agg(F.array_join(F.transform(
-            F.sort_array(F.collect_list(F.struct("_r", c))), lambda s: s[c]), ", ").alias(name))
-
     out = main
-    for part in (most_frequent("_code", "top_indicators"), most_frequent("_resp", "sample_responses"),
-                 first_seen("_vtype", "data_value_types"), first_seen("_unit", "value_units")):
+    for part in (top_values_per_group(base, "Question", "_code", 5, "top_indicators"),
+                 top_values_per_group(base, "Question", "_resp", 5, "sample_responses"),
+                 first_distinct_per_group(base, "Question", "_vtype", "_pos", 5, "data_value_types"),
+                 first_distinct_per_group(base, "Question", "_unit", "_pos", 5, "value_units")):
         part = part.withColumnRenamed("Question", "_qj")
         out = out.join(part, out["Question"].eqNullSafe(part["_qj"]), "left").drop("_qj")
     return out.select(

@@ -187,3 +187,22 @@ def publish_views(spark: SparkSession, views: dict[str, DataFrame]) -> None:
     """Expose DataFrames to SQL users under stable names."""
     for name, df in views.items():
         df.createOrReplaceTempView(name)
+
+
+def publish_model(spark: SparkSession, wh: Warehouse, bridge: DataFrame, biz: Business) -> list[str]:
+    """Register every layer as SQL views: ``dw_*`` (warehouse), ``eda_*`` (business
+    tables) and ``integration_*`` (bridge and risk views).  Views are lazy;
+    nothing is computed until a query runs."""
+    views = {
+        "dw_topics": wh.topics, "dw_questions": wh.questions, "dw_locations": wh.locations,
+        "dw_value_types": wh.value_types, "dw_strat_categories": wh.categories,
+        "dw_stratifications": wh.strata, "dw_fact_health_observations": wh.fact,
+        "eda_customer": biz.profiles, "eda_customer_address": biz.addresses,
+        "eda_account": biz.accounts,
+        "integration_bridge": bridge,
+        "integration_unified_location": unified_location(wh, bridge),
+        "integration_customer_health_risk": risk_wide(wh, bridge, biz),
+        "integration_customer_health_risk_compact": risk_compact(wh, bridge, biz),
+    }
+    publish_views(spark, views)
+    return list(views)

@@ -14,6 +14,8 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 POINTER = "_CURRENT"
 
@@ -92,3 +94,17 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
 def append_rows(df: DataFrame, table_dir: str) -> None:
     """Append to an insert-only table folder (one commit per call)."""
     df.write.mode("append").parquet(table_dir)
+
+
+def table_append(df: DataFrame, table_dir: str, schema: StructType,
+                 defaults: dict[str, object] | None = None) -> None:
+    """Append by column list: ``df``'s columns land on the table's schema by name;
+    omitted columns take their declared default or NULL."""
+    defaults = defaults or {}
+    cols = []
+    for f in schema.fields:
+        if f.name in df.columns:
+            cols.append(F.col(f"`{f.name}`").cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(defaults.get(f.name)).cast(f.dataType).alias(f.name))
+    df.select(*cols).write.mode("append").parquet(table_dir)
