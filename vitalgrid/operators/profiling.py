@@ -138,12 +138,18 @@ def value_counts(df: DataFrame, cols: list[str], k: int = 10, chart_col: str = "
     return out.select("list", "column_name", "rank", "value", "n")
 
 
-def numeric_describe(df: DataFrame, cols: list[str]) -> DataFrame:
+NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
+
+
+def numeric_describe(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, exact interpolated quartiles, max per column.
 
-    Exact quartiles keep one counter per distinct value of a column, not one
-    per row; ``measure_quantiles_approx`` is the bounded-memory alternative.
+    Without ``cols``, the first three numeric columns are described.  Exact
+    quartiles keep one counter per distinct value of a column, not one per
+    row; ``measure_quantiles_approx`` is the bounded-memory alternative.
     """
+    if cols is None:
+        cols = [c for c, t in df.dtypes if t in NUMERIC_TYPES or t.startswith("decimal")][:3]
     cells = unpivot(df, cols, value_type="double").where(F.col("value").isNotNull())
     q = F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     stats = cells.groupBy("position", "column_name").agg(
@@ -286,6 +292,8 @@ def question_summary(df: DataFrame, question: str = "Question", code: str = "Que
     if question not in df.columns:
         raise ValueError(f"column {question!r} is required")
     opt = lambda c: F.col(c) if c in df.columns else F.lit(None).cast("string")
+    # Without the indicator code column, the topic code stands in for it.
+    code = code if code in df.columns else "TopicID"
     base = df.select(strip_ws(question).alias("Question"), opt(code).alias("_code"),
                      opt(response).alias("_resp"), opt("DataValueType").alias("_vtype"),
                      opt("DataValueUnit").alias("_unit"), opt("DataValue").alias("_value"),
