@@ -293,7 +293,7 @@ def sample_top_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _cleaned_root(spark: SparkSession, tables_dir: str) -> str:
     from .session import store_root
-    sig = WH.input_signature(f"{tables_dir.rstrip('/')}/health_indicators.parquet")
+    sig = WH.input_signature(spark, f"{tables_dir.rstrip('/')}/health_indicators.parquet")
     return f"{store_root(spark)}/cleaned/{sig}"
 
 

@@ -58,7 +58,7 @@ def load_bridge(spark: SparkSession, biz: Business, table_dir: str,
 
 def ensure_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored bridge for these business tables, loaded on first use."""
-    sig = "".join(input_signature(f"{tables_dir.rstrip('/')}/{t}.parquet")
+    sig = "".join(input_signature(spark, f"{tables_dir.rstrip('/')}/{t}.parquet")
                   for t in ("cust_profile", "cust_address", "employer_account"))
     root = f"{store_root(spark)}/bridge/{sig[:32]}"
     current = _read_text_file(spark, f"{root}/_CURRENT")

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import os
 import uuid
 from dataclasses import dataclass
 
@@ -155,22 +154,28 @@ def load_warehouse(spark: SparkSession, root: str) -> Warehouse:
                      fact=fact, rejects=rejects, path=vdir)
 
 
-def input_signature(path: str) -> str:
-    """Fingerprint of an input table folder or file (names, sizes, times)."""
-    h = hashlib.sha256(os.path.abspath(path).encode())
-    if os.path.isdir(path):
-        for dirpath, _, files in sorted(os.walk(path)):
-            for f in sorted(files):
-                st = os.stat(os.path.join(dirpath, f))
-                h.update(f"{dirpath}/{f}:{st.st_size}:{st.st_mtime_ns}".encode())
-    elif os.path.exists(path):
-        st = os.stat(path)
-        h.update(f"{st.st_size}:{st.st_mtime_ns}".encode())
+def input_signature(spark: SparkSession, path: str) -> str:
+    """Fingerprint of an input table (file names, sizes and modification times).
+
+    Listed through the Hadoop FileSystem API, so it works the same for local
+    folders, HDFS and object stores.
+    """
+    from ..sources.store import _fs
+    fs, p = _fs(spark, path)
+    h = hashlib.sha256(path.encode())
+    if fs.exists(p):
+        files = fs.listFiles(p, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        for e in sorted(entries):
+            h.update(e.encode())
     return h.hexdigest()[:16]
 
 
 def warehouse_root_for(spark: SparkSession, tables_dir: str) -> str:
-    sig = input_signature(f"{tables_dir.rstrip('/')}/health_indicators.parquet")
+    sig = input_signature(spark, f"{tables_dir.rstrip('/')}/health_indicators.parquet")
     return f"{store_root(spark)}/warehouse/{sig}"
 
 
