@@ -164,7 +164,8 @@ def risk_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _report(fn):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return fn(*_model(spark, tables_dir))
+        wh, _, biz = _model(spark, tables_dir)
+        return fn(wh, I.ensure_weighted_bridge(spark, tables_dir), biz)
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job

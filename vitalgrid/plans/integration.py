@@ -66,11 +66,26 @@ def ensure_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
         # Each build goes to its own folder and the pointer moves last, so two
         # first calls running at once never append to the same table.
         current = f"bridge-{uuid.uuid4().hex}"
-        load_bridge(spark, read_business(spark, tables_dir), f"{root}/{current}")
+        biz = read_business(spark, tables_dir)
+        bridge = load_bridge(spark, biz, f"{root}/{current}")
+        # Entity weights depend only on these inputs: store them once so that
+        # reports do not re-aggregate the business tables.
+        (B.entity_weights(bridge, biz.profiles, biz.accounts)
+         .write.parquet(f"{root}/{current}-weighted"))
         _write_text_file(spark, f"{root}/_CURRENT", current)
     return spark.read.parquet(f"{root}/{current}").select(*B.BRIDGE_COLUMNS)
 
 
+def ensure_weighted_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored bridge with ``EntityKey`` and weight ``w`` (see ``entity_weights``)."""
+    ensure_bridge(spark, tables_dir)
+    sig = "".join(input_signature(spark, f"{tables_dir.rstrip('/')}/{t}.parquet")
+                  for t in ("cust_profile", "cust_address", "employer_account"))
+    root = f"{store_root(spark)}/bridge/{sig[:32]}"
+    current = _read_text_file(spark, f"{root}/_CURRENT")
+    return spark.read.parquet(f"{root}/{current}-weighted")
+
+
 def location_lookup(wh: Warehouse) -> DataFrame:
     return broadcast_if_small(wh.locations.select(
         "LocationID", "LocationAbbr", "LocationDesc", "LocationType", "Geolocation",

@@ -46,8 +46,14 @@ def mean_of(total: Column, count: Column) -> Column:
 
 
 def located_bridge(wh: Warehouse, bridge: DataFrame, biz: Business | None) -> DataFrame:
-    """Bridge rows with location id, abbreviation, state name and weight ``w``."""
-    if biz is not None:
+    """Bridge rows with location id, abbreviation, state name and weight ``w``.
+
+    A bridge that already carries ``w`` (the stored weighted bridge) is used
+    as is; otherwise weights come from ``biz``, or are 1 without it.
+    """
+    if "w" in bridge.columns:
+        weighted = bridge if "EntityKey" in bridge.columns else B.with_entity_key(bridge)
+    elif biz is not None:
         weighted = B.entity_weights(bridge, biz.profiles, biz.accounts)
     else:
         weighted = B.with_entity_key(bridge).withColumn("w", F.lit(1).cast("long"))
@@ -207,7 +213,7 @@ def account_risk(wh: Warehouse, bridge: DataFrame, biz: Business,
     keys = [t.rstrip(" ").lower() for t in topics]
     facts = labelled_facts(wh).where(name_key("TopicName").isin(keys))
     stats = fact_stats(facts, [])
-    accts = located_bridge(wh, bridge, None).where(F.col("RecordType") == "Account")
+    accts = located_bridge(wh, bridge.drop("w"), None).where(F.col("RecordType") == "Account")
     rows = biz.accounts.select(B.account_key().alias("AccountKey"), "AccountName",
                                "NumberOfEmployees")
     expanded = accts.join(rows, "AccountKey", "left")
