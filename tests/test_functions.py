@@ -80,3 +80,24 @@ def test_table_append_fills_defaults(spark, scratch):
     table_append(spark.createDataFrame([("r1",)], "RoleID string"), path, schema, {"IsActive": False})
     row = spark.read.parquet(path).first()
     assert (row.RoleID, row.IsActive, row.Note) == ("r1", False, None)
+
+
+def test_range_partitioned_ids_equal_row_number(spark):
+    from pyspark.sql import Window
+    from vitalgrid.operators.keys import sequential_ids
+    df = spark.range(0, 5000).selectExpr("id", "cast(pmod(id * 7919, 5000) as string) AS k")
+    got = sequential_ids(df, ["k"], "sid", offset=10, id_type="long")
+    want = df.withColumn("sid", (F.row_number().over(Window.orderBy("k")) + 10).cast("long"))
+    assert got.select("k", "sid").exceptAll(want.select("k", "sid")).count() == 0
+    assert got.count() == 5000
+
+
+def test_salted_fanout_equals_plain_join(spark):
+    from vitalgrid.plans.integration import salted_fanout
+    ents = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, "d")], "LocationID int, e string")
+    facts = spark.range(0, 200).selectExpr("id AS ObservationID",
+                                           "cast(CASE WHEN id < 150 THEN 1 ELSE 2 END AS int) AS LocationID")
+    salted = salted_fanout(ents, facts, "LocationID", salt_buckets=7).select("e", "ObservationID")
+    plain = ents.join(facts, "LocationID").select("e", "ObservationID")
+    assert salted.count() == plain.count() == 350
+    assert salted.exceptAll(plain).count() == 0
