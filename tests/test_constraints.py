@@ -60,3 +60,12 @@ def test_domain_and_width_rules(spark):
     fit = K.check_type_fit(df.withColumn("EmployeeType", F.concat("EmployeeType", F.lit("xx"))),
                            "t", {"EmployeeType": 8}).first()
     assert fit.violations == 4
+
+
+def test_unique_key_with_both_null_rules(spark):
+    df = spark.createDataFrame([("a", "x"), ("a", "x"), ("b", None), ("b", None), ("c", "y")],
+                               "k1 string, k2 string")
+    distinct_nulls = {(r.k1, r.k2) for r in K.check_unique(df, ["k1", "k2"]).collect()}
+    equal_nulls = {(r.k1, r.k2) for r in K.check_unique(df, ["k1", "k2"], nulls_distinct=False).collect()}
+    assert distinct_nulls == {("a", "x")}
+    assert equal_nulls == {("a", "x"), ("b", None)}

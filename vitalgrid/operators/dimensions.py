@@ -78,37 +78,6 @@ def insert_new(existing: DataFrame | None, candidates: DataFrame, spec: Dimensio
     return existing.unionByName(added)
 
 
-def topic_candidates(staging: DataFrame) -> DataFrame:
-    rows = staging.where(is_present("Topic")).select(
-        F.col("Topic").alias("TopicName"), F.col("TopicID").alias("TopicCode"))
-    return members(rows, "TopicName", ["TopicCode"])
-
-
-def location_candidates(staging: DataFrame) -> DataFrame:
-    rows = staging.where(is_present("LocationAbbr") & is_present("LocationDesc")).select(
-        "LocationAbbr", "LocationDesc", "Geolocation")
-    return members(rows, "LocationAbbr", ["LocationDesc", "Geolocation"])
-
-
-def value_type_candidates(staging: DataFrame) -> DataFrame:
-    rows = staging.where(is_present("DataValueType")).select(
-        F.col("DataValueType").alias("TypeName"), F.col("DataValueUnit").alias("UnitOfMeasure"))
-    return members(rows, "TypeName", ["UnitOfMeasure"])
-
-
-def question_candidates(staging: DataFrame, topics: DataFrame) -> DataFrame:
-    """Questions seen with a known topic; the smallest (code, topic) pair wins."""
-    t = broadcast_if_small(topics.select(name_key("TopicName").alias("_tnk"), "TopicID",
-                                         F.col("TopicName").alias("_tname")))
-    rows = (staging.where(is_present("Question"))
-            .select("Question", "QuestionID", name_key("Topic").alias("_tnk"))
-            .join(t, "_tnk")
-            .select(F.col("Question").alias("QuestionText"),
-                    F.col("QuestionID").alias("QuestionCode"), "_tname", "TopicID"))
-    out = members(rows, "QuestionText", ["QuestionCode", "_tname", "TopicID"])
-    return out.drop("_tname")
-
-
 def slot_pairs(staging: DataFrame) -> DataFrame:
     """The three (category, value) slots of each row as rows, in one scan."""
     slots = F.array(*[F.struct(F.col(f"StratificationCategory{i}").alias("cat"),
@@ -116,22 +85,6 @@ def slot_pairs(staging: DataFrame) -> DataFrame:
     return staging.select(F.inline(slots))
 
 
-def category_candidates(staging: DataFrame) -> DataFrame:
-    rows = slot_pairs(staging).where(is_present("cat")).select(F.col("cat").alias("CategoryName"))
-    return members(rows, "CategoryName", [])
-
-
-def stratum_candidates(staging: DataFrame, categories: DataFrame) -> DataFrame:
-    """(category, value) pairs whose category is a member; one row per pair."""
-    c = broadcast_if_small(categories.select(name_key("CategoryName").alias("_cnk"),
-                                             "StratifCategoryID"))
-    rows = (slot_pairs(staging).where(is_present("cat") & is_present("val"))
-            .select(name_key("cat").alias("_cnk"), F.col("val").alias("StratificationValue"))
-            .join(c, "_cnk"))
-    return (rows.groupBy("_cnk", "StratifCategoryID", name_key("StratificationValue").alias(NK))
-            .agg(F.min("StratificationValue").alias("StratificationValue")))
-
-
 def candidate_rows(staging: DataFrame) -> DataFrame:
     """Every dimension's candidate tuples from one scan, reduced per key.
 

@@ -197,11 +197,6 @@ def key_domain_profile(df: DataFrame, cols: list[str], pos: str = POSITION) -> D
                                F.array().cast("array<string>")).alias("samples")))
 
 
-def numeric_text(c: str | Column) -> Column:
-    """True when the stripped text is plain decimal text."""
-    return strip_ws(c).rlike(DECIMAL_TEXT)
-
-
 def measure_stats(df: DataFrame, column: str = "DataValue") -> DataFrame:
     """Count, min, max and mean of the entries that parse as numbers."""
     v = parse_decimal_text(column, "double")

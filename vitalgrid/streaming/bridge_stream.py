@@ -23,13 +23,6 @@ from ..operators import bridge as B
 from ..schemas import ACCOUNT_KEY, CUSTOMER_KEY
 from ..sources.store import path_exists
 
-PAIR_SCHEMA = T.StructType([
-    T.StructField("RecordType", T.StringType()),
-    T.StructField("EntityKey", T.StringType()),
-    T.StructField("StateCode", T.StringType()),
-])
-
-
 def append_new_pairs(spark: SparkSession, pairs: DataFrame, bridge_dir: str,
                      at: dt.datetime | None = None) -> None:
     """Append the pairs not yet in the bridge table, numbered after its maximum id."""
