@@ -82,14 +82,14 @@ def test_table_append_fills_defaults(spark, scratch):
     assert (row.RoleID, row.IsActive, row.Note) == ("r1", False, None)
 
 
-def test_range_partitioned_ids_equal_row_number(spark):
-    from pyspark.sql import Window
+def test_bucketed_ids_are_dense_and_independent_of_row_order(spark):
     from vitalgrid.operators.keys import sequential_ids
     df = spark.range(0, 5000).selectExpr("id", "cast(pmod(id * 7919, 5000) as string) AS k")
-    got = sequential_ids(df, ["k"], "sid", offset=10, id_type="long")
-    want = df.withColumn("sid", (F.row_number().over(Window.orderBy("k")) + 10).cast("long"))
-    assert got.select("k", "sid").exceptAll(want.select("k", "sid")).count() == 0
-    assert got.count() == 5000
+    a = {r.k: r.sid for r in sequential_ids(df, ["k"], "sid", offset=10, id_type="long").collect()}
+    shuffled = df.repartition(13, F.rand(7)).sortWithinPartitions(F.rand(3))
+    b = {r.k: r.sid for r in sequential_ids(shuffled, ["k"], "sid", offset=10, id_type="long").collect()}
+    assert sorted(a.values()) == list(range(11, 5011))
+    assert a == b
 
 
 def test_salted_fanout_equals_plain_join(spark):

@@ -152,3 +152,22 @@ def test_update_observations_touches_matched_rows_only(spark, sf001):
     assert float(a[ids[0]].DataValue) == 5.0 and a[ids[0]].UpdatedAt == t2
     assert a[ids[1]].UpdatedAt != t2
     assert twice.where(F.col("UpdatedAt") == t2).count() == 1
+
+
+def test_lenient_load_row_count_follows_its_rules(spark, odd):
+    """Each qualifying row gives one fact per matching location name times matching
+    stratum value (at least one of each, unresolved keys taking the default id)."""
+    sql = S._WITH + f""",
+    q AS (SELECT * FROM health_indicators
+          WHERE DataValue IS NOT NULL AND YearStart IS NOT NULL AND LocationDesc IS NOT NULL
+            AND {S.int_text('YearStart')} IS NOT NULL AND {S.int_text('YearEnd')} IS NOT NULL)
+    SELECT sum(greatest(1, (SELECT count(*) FROM dim_locations l
+                            WHERE lower(rtrim(l.LocationDesc)) = lower(rtrim(q.LocationDesc))))
+             * greatest(1, (SELECT count(*) FROM dim_strata s
+                            WHERE s.nk = lower(rtrim(q.Stratification1)))))::BIGINT
+    FROM q"""
+    expected = run(odd, sql)[0][0][0]
+    fact = jobs.load_defaulted(spark, odd)
+    assert fact.count() == expected
+    assert fact.select("ObservationID").distinct().count() == expected
+    assert fact.where("TopicID IS NULL OR QuestionID IS NULL OR LocationID IS NULL").count() == 0

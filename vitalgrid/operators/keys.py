@@ -31,32 +31,34 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> D
 
 def sequential_ids(df: DataFrame, order: list[str | Column], id_col: str, offset: int = 0,
                    id_type: str = "int", bounded: bool = False) -> DataFrame:
-    """Number rows 1..n (plus ``offset``) in the order of ``order``.
+    """Number rows densely ``offset + 1 .. offset + n``; ``order`` must be unique.
 
-    Equal to ``offset + row_number() over (order by ...)``.  With ``bounded``
-    (dimension members, whose number is bounded by a code list rather than by
-    the data volume) that window runs as one small stage.  Otherwise rows are
-    range-partitioned on the order, numbered inside each partition, and
-    shifted by the running count of the preceding partitions (a table with
-    one row per partition), so no task holds more than its range.  ``order``
-    should be unique so the numbering does not depend on the partitioning.
+    With ``bounded`` (dimension members, whose number is bounded by a code
+    list rather than by the data volume) ids follow ``order`` exactly: one
+    ``row_number()`` window over a small table.
+
+    Otherwise rows go to hash buckets of ``order``; inside a bucket they are
+    numbered by ``order`` and shifted by the row counts of the preceding
+    buckets (a table with one row per bucket).  Every step depends only on the
+    key values, never on row order or partitioning, so a retried or
+    recomputed task yields the same ids, and no task holds more than one
+    bucket.
     """
     if bounded:
         w = Window.orderBy(*order)
         return df.withColumn(id_col, (F.lit(offset) + F.row_number().over(w)).cast(id_type))
     spark = df.sparkSession
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = (df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    counts = (ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    keyed = df.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(n_buckets)))
+    counts = (keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
               .withColumn("_before", F.coalesce(F.sum("_n").over(
-                  Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-              .select("_pid", "_before"))
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    return (ranged.join(F.broadcast(counts), "_pid")
-            .withColumn(id_col, (F.lit(offset) + F.col("_before") + local + 1).cast(id_type))
-            .drop("_pid", "_mid", "_before"))
+                  Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+              .select("_bucket", "_before"))
+    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
+    return (keyed.withColumn("_local", local)
+            .join(F.broadcast(counts), "_bucket")
+            .withColumn(id_col, (F.lit(offset) + F.col("_before") + F.col("_local")).cast(id_type))
+            .drop("_bucket", "_before", "_local"))
 
 
 def max_id(df: DataFrame | None, id_col: str) -> int:
