@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalgrid.llm import exact_dedup, quality, sharding
+from vitalgrid.llm import exact_dedup, near_dedup, packing, quality, sharding, subwords
 from vitalgrid.llm.tables import read
 
 
@@ -24,3 +24,18 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     placed = sharding.assign_shards(read(spark, tables_dir, "documents"), shards=24)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, its class of near copies and whether it is the one that stays."""
+    return near_dedup.near_classes(read(spark, tables_dir, "documents")).drop("text_hash")
+
+
+def tokenize_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of every document, with digests of its token ids and of the decoded text."""
+    return subwords.encode_decode(read(spark, tables_dir, "documents"))
+
+
+def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into training sequences of at most 2048 tokens."""
+    return packing.pack_documents(read(spark, tables_dir, "documents"), length=2048)

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 import xxhash
 
 SLICE_BYTES = 6 << 20  # text worked on at once; a longer single text is taken alone
+SLICE_ROWS = 1 << 14
 
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
@@ -45,13 +46,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
            max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds at most ``max_bytes`` of text, or one row."""
+    """Cut record batches to at most ``max_bytes`` of text (or one row) and SLICE_ROWS rows."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
             end = max(start + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
+            end = min(end, start + SLICE_ROWS)
             yield batch.slice(start, end - start)
             start = end
 
