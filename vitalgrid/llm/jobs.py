@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalgrid.llm import exact_dedup, near_dedup, packing, quality, sharding, subwords
+from vitalgrid.llm import exact_dedup, language_id, near_dedup, ngram_model, packing, quality, sharding, subwords, toxicity
 from vitalgrid.llm.tables import read
 
 
@@ -39,3 +39,19 @@ def tokenize_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into training sequences of at most 2048 tokens."""
     return packing.pack_documents(read(spark, tables_dir, "documents"), length=2048)
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; a fifth of them is held out from learning."""
+    return language_id.identify(read(spark, tables_dir, "documents"), folds=5, fold=0)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document; a quarter of the labels is held out from learning."""
+    return toxicity.score_toxicity(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"),
+                                   folds=4, fold=2)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a model of nine tenths of them."""
+    return ngram_model.score_texts(read(spark, tables_dir, "documents"), folds=10, fold=0)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalgrid.llm.tables import stored
-from vitalgrid.llm.words import hash_words, mix, slices, split_words, sums
+from vitalgrid.llm.words import hash_words, mix, runs, slices, split_words
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -39,16 +39,16 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = split_words(texts)
     h = hash_words(words.distinct)[words.ids]
     counts = words.counts
-    runs = np.where(counts > 0, np.maximum(counts - SHINGLE + 1, 1), 0)
-    text = np.repeat(np.arange(len(counts)), runs)
-    first = np.repeat(np.cumsum(counts) - counts - (np.cumsum(runs) - runs), runs) + np.arange(runs.sum())
+    n_runs = np.where(counts > 0, np.maximum(counts - SHINGLE + 1, 1), 0)
+    text = np.repeat(np.arange(len(counts)), n_runs)
+    first = np.repeat(np.cumsum(counts) - counts - (np.cumsum(n_runs) - n_runs), n_runs) + np.arange(n_runs.sum())
     ends = np.cumsum(counts)[text]
     key = np.zeros(len(first), np.uint64)
     for k in range(SHINGLE):
         at = first + k
         key = mix(key) ^ np.where(at < ends, h[np.minimum(at, max(len(h) - 1, 0))], np.uint64(0))
     # A slice has fewer than 2**14 texts, so text and hash fit one integer.
-    both, weight = np.unique((text.astype(np.uint64) << np.uint64(50)) | (mix(key) >> np.uint64(14)), return_counts=True)
+    both, weight = runs((text.astype(np.uint64) << np.uint64(50)) | (mix(key) >> np.uint64(14)))
     return (both >> np.uint64(50)).astype(np.int64), both & np.uint64((1 << 50) - 1), weight
 
 

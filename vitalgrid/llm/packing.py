@@ -41,8 +41,7 @@ def _tokens(path: str) -> TokenTable:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return TokenTable(lambda words: [np.array(e.ids, "<u4").tobytes()
-                                     for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    return TokenTable(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
 
 
 def cut_pieces(docs: DataFrame, length: int = LENGTH, folder: str | None = None, id_col: str = "doc_id",

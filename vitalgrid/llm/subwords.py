@@ -20,6 +20,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -27,33 +28,58 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from vitalgrid.llm.words import gather, slices, split_words
+from vitalgrid.llm.words import gather, hash_words, slices, split_words
 
 VOCABULARY = "word_bpe_49k.json"
-KNOWN_WORDS = 250_000    # words whose tokens a worker remembers; the memory starts anew beyond
+KNOWN_WORDS = 3_000_000    # words whose tokens a worker remembers; the memory starts anew beyond
 
 
 class TokenTable:
-    """Token ids of words, encoded on first sight; ids are kept as little-endian bytes."""
+    """Token ids of words, encoded on first sight.
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]) -> None:
+    What is known lies in arrays sorted by word hash, some 25 bytes a word.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]]) -> None:
         self._encode = encode
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self._hashes = np.empty(0, np.uint64)
+        self._starts = np.empty(0, np.uint32)
+        self._lengths = np.empty(0, np.uint32)
+        self._ids = np.empty(0, "<u4")
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        found = self._encode(words)
+        lengths = np.fromiter(map(len, found), np.uint32, len(found))
+        starts = len(self._ids) + np.cumsum(lengths, dtype=np.uint32) - lengths
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), "<u4", int(lengths.sum()))])
+        every = np.concatenate([self._hashes, hashes])
+        order = np.argsort(every, kind="stable")
+        self._hashes = every[order]
+        self._starts = np.concatenate([self._starts, starts])[order]
+        self._lengths = np.concatenate([self._lengths, lengths])[order]
 
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and the number of ids of each text."""
         words = split_words(texts)
-        distinct = words.distinct.to_pylist()
-        if len(self._known) > KNOWN_WORDS:
-            self._known.clear()
-        new = [w for w in distinct if w not in self._known]
-        self._known.update(zip(new, self._encode([w.decode("utf-8", "replace") for w in new])))
-        found = [self._known[w] for w in distinct]
-        offsets = np.zeros(len(found) + 1, np.int64)
-        np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) // 4, out=offsets[1:])
-        ids, lengths = gather(np.frombuffer(b"".join(found), "<u4"), offsets, words.ids)
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        return ids, np.diff(ends[np.concatenate([[0], np.cumsum(words.counts)])])
+        if not len(words.ids):
+            return np.empty(0, "<u4"), np.zeros(len(texts), np.int64)
+        if len(self._hashes) > KNOWN_WORDS:
+            self._forget()
+        hashes = hash_words(words.distinct)
+        at = np.searchsorted(self._hashes, hashes)
+        new = np.append(self._hashes, np.uint64(0))[at] != hashes
+        new |= at == len(self._hashes)
+        if new.any():
+            self._learn(hashes[new], [w.decode("utf-8", "replace") for w in words.distinct.filter(pa.array(new)).to_pylist()])
+            at = np.searchsorted(self._hashes, hashes)
+        place = at[words.ids]
+        lengths = self._lengths[place].astype(np.int64)
+        ends = np.cumsum(lengths)
+        ids = self._ids[np.arange(ends[-1]) + np.repeat(self._starts[place] - (ends - lengths), lengths)]
+        return ids, np.diff(np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(words.counts)])])
 
 
 class SubwordCodec:
@@ -161,9 +187,6 @@ class SubwordCodec:
             at = m.end()
         return out + self._plain(text[at:])
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        return [np.array(self.encode(w), "<u4").tobytes() for w in words]
-
     def decode(self, ids: np.ndarray) -> bytes:
         """Token texts joined by blanks, in UTF-8."""
         return gather(self._text, self._offsets, ids)[0][1:].tobytes()
@@ -179,7 +202,7 @@ def _byte_letters() -> dict[int, str]:
 @functools.lru_cache(1)
 def _codec(path: str) -> tuple[SubwordCodec, TokenTable]:
     codec = SubwordCodec(path)
-    return codec, TokenTable(codec.encode_words)
+    return codec, TokenTable(lambda words: list(map(codec.encode, words)))
 
 
 def encode_decode(docs: DataFrame, folder: str | None = None, id_col: str = "doc_id",

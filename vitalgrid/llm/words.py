@@ -14,13 +14,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-SLICE_BYTES = 6 << 20  # text worked on at once; a longer single text is taken alone
+SLICE_BYTES = 8 << 20  # text worked on at once; a longer single text is taken alone
 SLICE_ROWS = 1 << 14
 
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
+# For word features, ASCII punctuation parts words too.
+_IS_LETTER = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -35,7 +36,7 @@ class Words:
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' UTF-8 bytes and each text's start (one more entry for the end)."""
     if texts.null_count:
-        texts = pc.fill_null(texts, "")
+        texts = pc.fill_null(texts, pa.scalar("", texts.type))
     if not len(texts):
         return np.empty(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = texts.buffers()
@@ -58,12 +59,12 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             start = end
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Split texts into words; ``lower`` turns A-Z into a-z first."""
+def split_words(texts: pa.Array, lower: bool = False, plain: bool = False) -> Words:
+    """Split texts into words; ``lower`` turns A-Z into a-z, ``plain`` leaves out ASCII punctuation."""
     data, at = text_bytes(texts)
     if lower:
         data = _LOWER[data]
-    inside = _IS_WORD[data]
+    inside = (_IS_LETTER if plain else _IS_WORD)[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     begins = at[:-1][at[:-1] < len(data)]
@@ -76,11 +77,6 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(coded.indices.to_numpy(), coded.dictionary, np.diff(np.searchsorted(starts, at)))
 
 
-def hash_words(distinct: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each distinct word."""
-    return np.fromiter((xxhash.xxh3_64_intdigest(w) for w in distinct.to_pylist()), np.uint64, len(distinct))
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers (the finaliser of splitmix64)."""
     x = x + np.uint64(0x9E3779B97F4A7C15)
@@ -89,6 +85,25 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+_BYTE_CODES = mix(np.arange(1 << 20, (1 << 20) + 256, dtype=np.uint64)) | np.uint64(1)
+
+
+def hash_words(distinct: pa.Array, beginning: int | None = None) -> np.ndarray:
+    """A 64-bit hash of each word, or of its first ``beginning`` bytes.
+
+    Sums a random number per byte value times one per place, modulo 2**64.
+    """
+    data, at = text_bytes(distinct)
+    if not len(distinct):
+        return np.empty(0, np.uint64)
+    lengths = np.diff(at)
+    place = np.arange(len(data)) - np.repeat(at[:-1], lengths)
+    terms = _BYTE_CODES[data] * mix(np.arange(lengths.max(), dtype=np.uint64))[place]
+    if beginning is not None:
+        terms[place >= beginning] = 0
+    return mix(np.add.reduceat(terms, at[:-1]))
+
+
 def gather(flat: np.ndarray, offsets: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Join the pieces ``flat[offsets[i]:offsets[i + 1]]`` for every i of ``which``; also their lengths."""
     lengths = np.diff(offsets)[which]
@@ -102,3 +117,10 @@ def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     total = np.concatenate([np.zeros((1, *values.shape[1:])), np.cumsum(values, axis=0, dtype=np.float64)])
     ends = np.cumsum(counts)
     return total[ends] - total[ends - counts]
+
+
+def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values in ascending order and how often each occurs."""
+    values = np.sort(values)
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.empty(0, np.int64)
+    return values[first], np.diff(np.append(first, len(values)))
