@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalgrid.llm import exact_dedup, language_id, near_dedup, ngram_model, packing, quality, sharding, subwords, toxicity
+from vitalgrid.llm import exact_dedup, language_id, near_dedup, ngram_model, packing, quality, secret_scan, sharding, subwords, toxicity
 from vitalgrid.llm.tables import read
 
 
@@ -55,3 +55,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document under a model of nine tenths of them."""
     return ngram_model.score_texts(read(spark, tables_dir, "documents"), folds=10, fold=0)
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document: counts per pattern and the places of all findings."""
+    return secret_scan.find_secrets(read(spark, tables_dir, "documents"))
