@@ -50,6 +50,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     sort, and no data column is read for it, so unused columns are still
     pruned.  Positions are taken before the spread, so file order survives.
     """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")  # arrival times are stored in UTC
     scan = spark.read.parquet(table_path(tables_dir, name))
     data_cols = scan.columns
     splits = scan.rdd.getNumPartitions()
