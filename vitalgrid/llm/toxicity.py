@@ -20,11 +20,12 @@ from vitalgrid.llm.tables import held_out
 from vitalgrid.llm.words import hash_words, mix, runs, slices, split_words, sums
 
 BUCKETS = 1 << 18
-SAMPLE = 20_000       # labelled documents that the model is fitted on
+SAMPLE = 12_000       # labelled documents that the model is fitted on
+MISS_COST = 4.0       # a toxic text that passes weighs as much as so many false alarms
 LEAST_TEXTS = 8       # a word seen in fewer of them has no weight
 FAIRNESS = 1.0        # weight of the squared score change between counterfactual texts
 SPARSITY = 3e-4
-STEPS = 300
+STEPS = 200
 THRESHOLD = 0.3
 
 # Terms that name groups of people; within a line each may stand for any other.
@@ -97,7 +98,10 @@ def fit(rows: list[tuple[int, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, flo
         return np.zeros(BUCKETS), -6.0 if not len(label) or label[0] == 0 else 6.0
     index, size = _matrix([r[1] for r in rows])
     usual = np.bincount(index, minlength=BUCKETS) >= min(LEAST_TEXTS, max(1, len(rows) // 20))
-    pairs = [(a, b) for _, a, b in rows if len(b)]
+    # Rare words get no weight, so they are left out at once.
+    text = np.repeat(np.arange(len(rows)), size)[usual[index]]
+    index, size = index[usual[index]], np.bincount(text, minlength=len(rows))
+    pairs = [(a[usual[a]], b[usual[b]]) for _, a, b in rows if len(b)]
     # What a swap takes out counts +1, what it brings in -1.
     gone = [np.setdiff1d(a, b) for a, b in pairs]
     come = [np.setdiff1d(b, a) for a, b in pairs]
@@ -119,9 +123,9 @@ def fit(rows: list[tuple[int, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, flo
         speed_b, force_b = 0.9 * speed_b + 0.1 * error.sum(), 0.999 * force_b + 0.001 * error.sum()**2
         pace = 0.05 / (np.sqrt(force / (1 - 0.999**step)) + 1e-4)
         w = w - pace * speed / (1 - 0.9**step)
-        w = np.sign(w) * np.maximum(np.abs(w) - pace * SPARSITY, 0) * usual
+        w = np.sign(w) * np.maximum(np.abs(w) - pace * SPARSITY, 0)
         bias -= 0.05 * speed_b / (1 - 0.9**step) / (np.sqrt(force_b / (1 - 0.999**step)) + 1e-4)
-    return w, bias + np.log(share / (1 - share))
+    return w, bias + np.log(MISS_COST * share / (1 - share))
 
 
 def _scored(docs: DataFrame, model: tuple[np.ndarray, float], text_col: str) -> DataFrame:
