@@ -8,9 +8,10 @@ is later than all registers stop early.  Two signatures agree in a register
 with exactly the probability Jaccard similarity of their texts.
 
 Bands of registers give buckets.  In each bucket, members are compared with
-its hub, the text that meets most others, by their whole shingle sets.  Those
-that fail choose a hub among themselves in the next round, so the pairs grow
-with the members and not with their square, and nothing is capped.
+its hub, the text that meets most others, by their whole shingle sets.  The
+few that are unlike their hub go on among themselves with more hubs at once,
+until all are linked or compared with each other.  So a large group of copies
+costs one pair a member, and nothing is capped.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ from vitalgrid.llm.words import hash_words, mix, runs, slices, split_words
 
 SHINGLE = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 25, 5    # misses a pair of similarity 0.8 once in 20,000 times
+BANDS, ROWS = 48, 8    # misses a pair of similarity 0.8 once in 7,000 times, one of 0.85 once in millions
+MORE_HUBS = 8          # how many times more hubs each further round has
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -174,17 +176,26 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
 
 def _links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame | None:
     """Similar pairs (node, hub) among the members (``bucket``, ``node``, ``meets``) of each bucket."""
-    links = None
+    links, hubs = None, 1
     while not members.isEmpty():
-        hubs = members.groupBy("bucket").agg(F.max(F.struct("meets", "node"))["node"].alias("hub"))
-        met = stored(members.join(hubs, "bucket").where("node != hub"), "near")
-        checked = stored(_verified(met.select("node", "hub").distinct(), sets, similarity), "near")
+        slot = F.pmod(F.xxhash64("node"), F.lit(hubs))
+        chosen = members.groupBy("bucket", slot.alias("slot")).agg(
+            F.max(F.struct("meets", "node"))["node"].alias("hub")).drop("slot")
+        met = stored(members.join(chosen, "bucket")
+                     .select("bucket", "node", "meets", F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")),
+                     "near")
+        checked = stored(_verified(met.where("a != b").select(F.col("a").alias("node"), F.col("b").alias("hub")).distinct(),
+                                   sets, similarity), "near")
         found = checked.where("linked").select("node", "hub")
         links = found if links is None else links.unionByName(found)
-        # Members unlike their hub go on among themselves; one that is left alone is done.
-        failed = met.join(checked.where("NOT linked"), ["node", "hub"], "left_semi").select("bucket", "node", "meets")
+        # A hub has met everyone; members unlike all hubs go on, unless one is left alone.
+        like = F.max((F.col("a") == F.col("b")) | F.coalesce("linked", F.lit(False)))
+        failed = (met.join(found.select(F.col("node").alias("a"), F.col("hub").alias("b"), F.lit(True).alias("linked")),
+                           ["a", "b"], "left")
+                  .groupBy("bucket", "node", "meets").agg(like.alias("like")).where("NOT like").drop("like"))
         company = failed.groupBy("bucket").agg(F.count(F.lit(1)).alias("left")).where("left > 1")
         members = stored(failed.join(company, "bucket", "left_semi"), "near")
+        hubs *= MORE_HUBS
     return links
 
 
