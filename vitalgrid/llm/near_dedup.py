@@ -97,13 +97,22 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), part.column("text_hash"), pa.array(_digests(text, shingle, weight, n), pa.binary()),
                  pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * BANDS, pa.int32()),
-                                          pa.array(mix(bands).view(np.int64).ravel()))],
-                ["id", "text_hash", "digest", "bands"])
+                                          pa.array(mix(bands).view(np.int64).ravel())),
+                 pa.array(np.bincount(text, minlength=n), pa.int32()),
+                 pa.array(_peaks(text, weight, n))],
+                ["id", "text_hash", "digest", "bands", "n", "peak"])
 
     rows = docs.select(docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("text_hash"),
                        docs[text_col].alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, text_hash long, digest binary, bands array<long>")
+    return rows.mapInArrow(run, f"id {kind}, text_hash long, digest binary, bands array<long>, n int, peak double")
+
+
+def _peaks(text: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
+    """Largest share of one shingle in each text."""
+    largest = np.zeros(n)
+    np.maximum.at(largest, text, weight)
+    return largest / np.maximum(np.bincount(text, weight, n), 1)
 
 
 def _digests(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n: int) -> list[bytes | None]:
@@ -175,24 +184,28 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
 
 
 def _links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame | None:
-    """Similar pairs (node, hub) among the members (``bucket``, ``node``, ``meets``) of each bucket."""
+    """Similar pairs (node, hub) among the members (bucket, node, meets, n, peak) of each bucket.
+
+    Texts a and b overlap by n_a * peak_b at most, so a pair where that is
+    below ``similarity`` is never formed.
+    """
     links, hubs = None, 1
+    enough = (F.col("n") * F.col("best.peak") >= similarity - 1e-9) & (F.col("best.n") * F.col("peak") >= similarity - 1e-9)
     while not members.isEmpty():
         slot = F.pmod(F.xxhash64("node"), F.lit(hubs))
-        chosen = members.groupBy("bucket", slot.alias("slot")).agg(
-            F.max(F.struct("meets", "node"))["node"].alias("hub")).drop("slot")
-        met = stored(members.join(chosen, "bucket")
-                     .select("bucket", "node", "meets", F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")),
-                     "near")
+        chosen = members.groupBy(F.col("bucket").alias("_bucket"), slot.alias("slot")).agg(
+            F.max(F.struct("meets", "node", "n", "peak")).alias("best")).drop("slot")
+        hub = F.col("best.node")
+        met = stored(members.join(chosen, (F.col("bucket") == F.col("_bucket")) & enough)
+                     .select("bucket", "node", F.greatest("node", hub).alias("a"), F.least("node", hub).alias("b")), "near")
         checked = stored(_verified(met.where("a != b").select(F.col("a").alias("node"), F.col("b").alias("hub")).distinct(),
                                    sets, similarity), "near")
         found = checked.where("linked").select("node", "hub")
         links = found if links is None else links.unionByName(found)
         # A hub has met everyone; members unlike all hubs go on, unless one is left alone.
-        like = F.max((F.col("a") == F.col("b")) | F.coalesce("linked", F.lit(False)))
-        failed = (met.join(found.select(F.col("node").alias("a"), F.col("hub").alias("b"), F.lit(True).alias("linked")),
-                           ["a", "b"], "left")
-                  .groupBy("bucket", "node", "meets").agg(like.alias("like")).where("NOT like").drop("like"))
+        linked = met.join(found.select(F.col("node").alias("a"), F.col("hub").alias("b")), ["a", "b"], "left_semi")
+        done = linked.unionByName(met.where("a = b")).select("bucket", "node").distinct()
+        failed = members.join(done, ["bucket", "node"], "left_anti")
         company = failed.groupBy("bucket").agg(F.count(F.lit(1)).alias("left")).where("left > 1")
         members = stored(failed.join(company, "bucket", "left_semi"), "near")
         hubs *= MORE_HUBS
@@ -236,7 +249,8 @@ def near_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     docs_rows = stored(_sketches(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id()), "near")
     order = F.struct(F.col("id").isNull().alias("no_id"), "id", "row")
     texts = stored(docs_rows.where("digest IS NOT NULL").groupBy("digest")
-                   .agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("copies"), F.min("bands").alias("bands"))
+                   .agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("copies"), F.min("bands").alias("bands"),
+                        F.min("n").alias("n"), F.min("peak").alias("peak"))
                    .withColumn("node", F.monotonically_increasing_id()), "near")
     spread = texts.select("node", F.explode("bands").alias("bucket"))
     shared = spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -244,14 +258,15 @@ def near_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     meets = members.groupBy("node").agg(F.sum("n").alias("meets"))
     sets = stored(_shingle_sets(docs, meets.join(texts, "node").select("node", "digest", "first.id"),
                                 id_col, text_col), "near")
-    links = _links(stored(members.join(meets, "node").select("bucket", "node", "meets"), "near"), sets, similarity)
+    members = members.drop("n").join(meets, "node").join(texts.select("node", "n", "peak"), "node")
+    links = _links(stored(members, "near"), sets, similarity)
     if links is None:
         rooted = texts.withColumn("root", F.col("node"))
     else:
         rooted = texts.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     rooted = stored(rooted.select("digest", "root", "first", "copies"), "near")
     classes = rooted.groupBy("root").agg(F.min("first").alias("first"), F.sum("copies").alias("class_size"))
-    found = docs_rows.drop("bands").join(rooted.join(classes.withColumnRenamed("first", "stays"), "root")
+    found = docs_rows.select("id", "row", "digest", "text_hash").join(rooted.join(classes.withColumnRenamed("first", "stays"), "root")
                                          .select("digest", "stays", "class_size"), "digest", "left")
     return found.select(
         F.col("id").alias(id_col), F.when(F.col("stays").isNull(), F.col("id")).otherwise(F.col("stays.id")).alias("class_id"),

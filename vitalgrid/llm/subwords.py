@@ -28,7 +28,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from vitalgrid.llm.words import gather, hash_words, slices, split_words
+from vitalgrid.llm.words import gather, hash_words, slices, split_words, text_bytes
 
 VOCABULARY = "word_bpe_49k.json"
 KNOWN_WORDS = 3_000_000    # words whose tokens a worker remembers; the memory starts anew beyond
@@ -63,7 +63,9 @@ class TokenTable:
 
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and the number of ids of each text."""
-        words = split_words(texts)
+        # Case and the border between a letter and punctuation matter only for special tokens.
+        simple = b"<|" not in text_bytes(texts)[0].tobytes()
+        words = split_words(texts, lower=simple, pieces=simple)
         if not len(words.ids):
             return np.empty(0, "<u4"), np.zeros(len(texts), np.int64)
         if len(self._hashes) > KNOWN_WORDS:

@@ -22,6 +22,8 @@ _IS_WORD = np.ones(256, bool)
 _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
 # For word features, ASCII punctuation parts words too.
 _IS_LETTER = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
+_IS_ASCII_LETTER = np.array([b < 0x80 and chr(b).isalpha() for b in range(256)])
+_ENDS_PIECE = np.array([0x20 < b < 0x7F and not chr(b).isalnum() and b != ord("'") for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -59,14 +61,20 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             start = end
 
 
-def split_words(texts: pa.Array, lower: bool = False, plain: bool = False) -> Words:
-    """Split texts into words; ``lower`` turns A-Z into a-z, ``plain`` leaves out ASCII punctuation."""
+def split_words(texts: pa.Array, lower: bool = False, plain: bool = False, pieces: bool = False) -> Words:
+    """Split texts into words.
+
+    ``lower`` turns A-Z into a-z, ``plain`` leaves out ASCII punctuation, and
+    ``pieces`` begins a new word where punctuation follows an ASCII letter.
+    """
     data, at = text_bytes(texts)
     if lower:
         data = _LOWER[data]
     inside = (_IS_LETTER if plain else _IS_WORD)[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
+    if pieces:
+        first[1:] |= _IS_ASCII_LETTER[data[:-1]] & _ENDS_PIECE[data[1:]]
     begins = at[:-1][at[:-1] < len(data)]
     first[begins] = inside[begins]
     starts = np.flatnonzero(first)
