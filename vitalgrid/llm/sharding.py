@@ -5,8 +5,8 @@ own hash, which is balanced; every round a group of copies prefers the shard
 where most of its members are, and the others move there as far as quotas
 allow: as many documents may enter a shard as leave it, plus its free room.
 Quotas are applied to whole groups by a hash of the group, so copies move
-together.  At the end the shards are laid out one after another and cut at
-exactly even places, which parts at most one group per border and any group
+together.  At the end stragglers follow their group, and the shards are laid
+out one after another and cut at exactly even places, which parts at most one group per border and any group
 larger than a shard.
 
 A link is never written out as a pair: members and shards meet in counts per
@@ -52,7 +52,7 @@ def _quotas(wanted: dict[tuple[int, int], int], sizes: list[int], capacity: int)
 def _propagate(linked: DataFrame, sizes: list[int], shards: int, capacity: int) -> DataFrame:
     """Move members of groups until no group gains; ``linked`` has row, text_group, shard."""
     spark = linked.sparkSession
-    best = None
+    best = plan = None
     for step in range(ROUNDS):
         votes = linked.groupBy("text_group", "shard").agg(F.count(F.lit(1)).alias("n"))
         target = votes.groupBy("text_group").agg(
@@ -61,7 +61,7 @@ def _propagate(linked: DataFrame, sizes: list[int], shards: int, capacity: int)
         flows = {(r["shard"], r["target"]): r["n"] for r in
                  plan.where("shard != target").groupBy("shard", "target").agg(F.count(F.lit(1)).alias("n")).collect()}
         if not flows or (best is not None and sum(flows.values()) >= best):
-            return plan.drop("target")
+            break
         best = sum(flows.values())
         share = _quotas(flows, sizes, capacity)
         quota = F.broadcast(spark.createDataFrame(
@@ -74,7 +74,8 @@ def _propagate(linked: DataFrame, sizes: list[int], shards: int, capacity: int)
         now = {r["shard"]: r["n"] for r in linked.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).collect()}
         was = {r["shard"]: r["n"] for r in plan.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).collect()}
         sizes = [s + now.get(i, 0) - was.get(i, 0) for i, s in enumerate(sizes)]
-    return linked
+    # The few that quotas still hold back follow their group; the final cut evens the sizes.
+    return plan.select("row", "text_group", F.col("target").alias("shard"))
 
 
 def assign_shards(docs: DataFrame, shards: int = 24, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
