@@ -69,3 +69,32 @@ def test_unique_key_with_both_null_rules(spark):
     equal_nulls = {(r.k1, r.k2) for r in K.check_unique(df, ["k1", "k2"], nulls_distinct=False).collect()}
     assert distinct_nulls == {("a", "x")}
     assert equal_nulls == {("a", "x"), ("b", None)}
+
+
+def test_rejection_runs_down_a_long_chain(spark, scratch):
+    """Row 0 breaks a rule; every other row refers to the one before it."""
+    from vitalgrid.schemas import ForeignKey, TableSpec
+    spec = TableSpec(name="t", key=("id",), not_null=("name",),
+                     foreign_keys=(ForeignKey("up", "t", (("parent", "id"),)),))
+    rows = [(i, i - 1 if i else None, "x" if i else None) for i in range(53)] + [(100, None, "x"), (101, 100, "x")]
+    saved = iter(range(1000))
+
+    def save(df):
+        path = f"{scratch}/{next(saved)}"
+        df.coalesce(1).write.parquet(path)
+        return spark.read.parquet(path)
+
+    result = K.check_table(spark.createDataFrame(rows, "id int, parent int, name string"), spec, {}, save=save)
+    assert {r.id for r in result.accepted.collect()} == {100, 101}
+
+
+def test_small_lookups_are_broadcast(spark):
+    from vitalgrid.operators.keys import broadcast_if_small
+    small = spark.range(10)
+    plan = lambda limit: spark.range(100).join(broadcast_if_small(small, limit), "id")._jdf.queryExecution().toString()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan(1 << 20) and "BroadcastHashJoin" not in plan(1)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -58,16 +58,6 @@ def test_relational_helpers(spark):
     assert top == {"a": "x, y", "b": "z"}
     first = {r.g: r.first_v for r in R.first_distinct_per_group(df, "g", "v", "o", 1).collect()}
     assert first == {"a": "x", "b": "z"}
-    assert [r.s for r in R.filter_state_code(df, "s").orderBy("o").collect()] == ["CA ", "ny", "NY"]
-    assert R.filter_present(df, ["v", "s"]).count() == 3
-    assert R.filter_slice(df, equals={"g": "a"}, at_least={"o": 2}, one_of={"v": ["x"]}).count() == 1
-    assert R.filter_contains(df, "s", "CALI").count() == 1
-    p = R.project_columns(df, {"group": ["grp", "g"], "missing": ["nope"]})
-    assert p.columns == ["group", "missing"] and p.where("missing IS NOT NULL").count() == 0
-    assert [r.o for r in R.sort_rows(df, [("g", False), ("o", True)]).collect()] == [4, 5, 1, 2, 3]
-    assert [r.o for r in R.top_k(df, [F.desc("o")], 2).collect()] == [5, 4]
-    j = R.join_case_insensitive(df.select("s"), spark.createDataFrame([("NY",)], "k string"), "s", "k")
-    assert j.count() == 2
 
 
 def test_table_append_fills_defaults(spark, scratch):

@@ -66,3 +66,28 @@ def test_inferred_reader_raises_on_missing_file(spark, scratch):
     import pytest
     with pytest.raises(FileNotFoundError):
         L.read_csv_inferred(spark, os.path.join(scratch, "missing.csv"))
+
+
+def test_missing_tokens_do_not_change_inferred_types(spark, scratch):
+    path = os.path.join(scratch, "typed.csv")
+    with open(path, "w") as f:
+        f.write("a,b\n1,x\nNA,y\n3,NA\n")
+    df = L.read_csv_inferred(spark, path, na_values=["NA"])
+    assert dict(df.dtypes) == {"a": "bigint", "b": "string"}
+    assert sorted((r.a is None, r.a or 0) for r in df.collect()) == [(False, 1), (False, 3), (True, 0)]
+
+
+def test_positions_on_a_filtered_scan(spark, scratch):
+    from vitalgrid.sources.tables import add_file_position
+    path = os.path.join(scratch, "several")
+    spark.range(40).repartition(4).write.parquet(path)
+    whole = {r.id: r._pos for r in add_file_position(spark.read.parquet(path)).collect()}
+    some = {r.id: r._pos for r in add_file_position(spark.read.parquet(path).where("id % 3 = 0")).collect()}
+    assert len(set(whole.values())) == 40 and some == {i: whole[i] for i in some} and len(some) == 14
+
+
+def test_types_of_an_empty_extract(spark):
+    from vitalgrid.operators import profiling as P
+    from vitalgrid.schemas import STAGING_COLUMNS
+    empty = spark.createDataFrame([], ", ".join(f"{c} string" for c in STAGING_COLUMNS))
+    assert P.staging_infer_schema(empty).count() == P.infer_storage_types(empty).count() == 34

@@ -17,7 +17,7 @@ from .plans import integration as I
 from .plans import reports as R
 from .plans import warehouse as WH
 from .session import new_run_dir
-from .sources.tables import read_table
+from .sources.tables import read_table, table_path
 
 
 def _staging(spark: SparkSession, tables_dir: str, with_position: bool = False) -> DataFrame:
@@ -483,9 +483,8 @@ def bridge_refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     from .streaming.bridge_stream import bridge_refresh_stream as refresh
     run = new_run_dir(spark, "bridge_refresh_stream")
     biz = I.read_business(spark, tables_dir)
-    refresh(spark, biz.profiles, tables_dir, tables_dir, f"{run}/bridge", f"{run}/checkpoint",
-            biz.addresses.schema, biz.accounts.schema, address_filter="cust_address.parquet",
-            account_filter="employer_account.parquet")
+    refresh(spark, biz.profiles, table_path(tables_dir, "cust_address"), table_path(tables_dir, "employer_account"),
+            f"{run}/bridge", f"{run}/checkpoint", biz.addresses.schema, biz.accounts.schema)
     return spark.read.parquet(f"{run}/bridge").select(*B.BRIDGE_COLUMNS)
 
 

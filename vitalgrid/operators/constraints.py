@@ -151,12 +151,12 @@ def _mark_orphans(flagged: DataFrame, parent: DataFrame, fk: ForeignKey) -> Data
 
 
 def check_table(df: DataFrame, spec: TableSpec, accepted_parents: dict[str, DataFrame],
-                save=None, max_rounds: int = 50) -> CheckedTable:
-    return split_checked(df, spec.name, checked_frame(df, spec, accepted_parents, save, max_rounds))
+                save=None) -> CheckedTable:
+    return split_checked(df, spec.name, checked_frame(df, spec, accepted_parents, save))
 
 
 def checked_frame(df: DataFrame, spec: TableSpec, accepted_parents: dict[str, DataFrame],
-                  save=None, max_rounds: int = 50) -> DataFrame:
+                  save=None) -> DataFrame:
     """Apply all rules of ``spec``; ``accepted_parents`` holds the parents' accepted rows.
 
     ``save(df) -> df`` materialises intermediate results (used between
@@ -171,8 +171,9 @@ def checked_frame(df: DataFrame, spec: TableSpec, accepted_parents: dict[str, Da
     if own:
         # Each round reads the previous round's stored result, so plans stay short.
         flagged = save(flagged)
+        # Rejecting a row may orphan those below it, so this runs until no row falls.
         previous = -1
-        for _ in range(max_rounds):
+        while True:
             ok = flagged.where((F.size("_reasons") == 0) & ~F.col("_orphan"))
             n = ok.count()
             if n == previous:

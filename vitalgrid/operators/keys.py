@@ -9,12 +9,9 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def plan_size_bytes(df: DataFrame) -> int | None:
+def plan_size_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of ``df`` (exact file size for a stored table)."""
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return None
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
@@ -22,11 +19,10 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> D
 
     Lookup tables here are stored dimensions or aggregates of them; for a
     scan, filter or projection of stored files the estimate is bounded by the
-    files' size, so no job is needed to check it.  Above the bound, or when
-    no estimate exists, the planner's shuffle join is used instead.
+    files' size, so no job is needed to check it.  Above the bound the
+    planner's shuffle join is used instead.
     """
-    size = plan_size_bytes(df)
-    return F.broadcast(df) if size is not None and size <= max_bytes else df
+    return F.broadcast(df) if plan_size_bytes(df) <= max_bytes else df
 
 
 def sequential_ids(df: DataFrame, order: list[str | Column], id_col: str, offset: int = 0,

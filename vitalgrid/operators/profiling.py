@@ -156,10 +156,7 @@ def numeric_describe(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
         F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"), q.alias("_q"),
         F.max("value").alias("max"))
-    names = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"))
-                      for i, c in enumerate(cols)])
-    all_cols = df.sparkSession.range(1).select(F.inline(names))
-    return (all_cols.join(stats, ["position", "column_name"], "left").orderBy("position")
+    return (_column_list(df, cols).join(stats, ["position", "column_name"], "left").orderBy("position")
             .select("column_name", F.coalesce("count", F.lit(0)).cast("long").alias("count"),
                     "mean", "std", "min", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
                     F.col("_q")[2].alias("p75"), "max"))
@@ -186,10 +183,7 @@ def key_domain_profile(df: DataFrame, cols: list[str], pos: str = POSITION) -> D
     first3 = (cells.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= 3)
               .groupBy("position").agg(F.sort_array(F.collect_list(F.struct("_rn", "value"))).alias(
                   "_s")))
-    names = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"))
-                      for i, c in enumerate(cols)])
-    all_cols = df.sparkSession.range(1).select(F.inline(names))
-    return (all_cols.join(distinct, ["position", "column_name"], "left")
+    return (_column_list(df, cols).join(distinct, ["position", "column_name"], "left")
             .join(first3, "position", "left")
             .select("column_name", F.coalesce("distinct_values", F.lit(0)).cast("long").alias(
                 "distinct_values"),
@@ -232,18 +226,28 @@ MISSING_TOKENS = ["", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null"]
 INTEGER_TEXT_RE = r"^[+-]?[0-9]+$"
 
 
+def _column_list(df: DataFrame, cols: list[str]) -> DataFrame:
+    """One row per column: its position and name."""
+    names = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"))
+                      for i, c in enumerate(cols)])
+    return df.sparkSession.range(1).select(F.inline(names))
+
+
 def _inference_stats(df: DataFrame) -> DataFrame:
     """Per column: missing cells, other cells, non-integer and non-numeric others, width."""
     cells = unpivot(df, _data_columns(df))
     s = F.trim(F.col("value"))
     missing = F.col("value").isNull() | s.isin(MISSING_TOKENS)
     other = ~missing
-    return cells.groupBy("position", "column_name").agg(
+    stats = cells.groupBy("position", "column_name").agg(
         F.sum(missing.cast("long")).alias("missing"),
         F.sum(other.cast("long")).alias("_v"),
         F.sum((other & ~s.rlike(INTEGER_TEXT_RE)).cast("long")).alias("_ni"),
         F.sum((other & ~s.rlike(DECIMAL_TEXT)).cast("long")).alias("_nd"),
         F.max(F.coalesce(F.length("value"), F.lit(3))).alias("width"))
+    # An empty extract has no cells, but still its columns.
+    return (_column_list(df, _data_columns(df)).join(stats, ["position", "column_name"], "left")
+            .fillna(0, ["missing", "_v", "_ni", "_nd", "width"]))
 
 
 def _inferred_type() -> Column:

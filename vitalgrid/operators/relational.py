@@ -1,97 +1,14 @@
-"""Small relational building blocks: projection, filters, joins, sorts and top-k.
+"""Top values per group.
 
-They are thin on purpose: each is one DataFrame expression, so Catalyst can
-push filters into scans, prune columns and plan joins as usual.  Top-k per
-group uses ``row_number() <= k``, which Spark limits per partition before the
-shuffle, so a group that holds a large share of the rows never travels whole.
+``row_number() <= k`` is limited per partition before the shuffle, so a group
+that holds a large share of the rows never travels whole.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import is_present, name_key, state_code_ok
-
-
-# --- Projection and filters ------------------------------------------------------------------
-
-def project_columns(df: DataFrame, candidates: dict[str, list[str]]) -> DataFrame:
-    """Select and rename: each output takes the first candidate column that exists.
-
-    Outputs with no existing candidate are NULL text, so the shape is fixed.
-    """
-    cols = []
-    for out, names in candidates.items():
-        found = next((n for n in names if n in df.columns), None)
-        cols.append(F.col(f"`{found}`").alias(out) if found else F.lit(None).cast("string").alias(out))
-    return df.select(*cols)
-
-
-def filter_present(df: DataFrame, cols: list[str], blank_is_missing: bool = True) -> DataFrame:
-    """Rows whose listed columns are all non-NULL (and, optionally, not blank)."""
-    test = (lambda c: is_present(c)) if blank_is_missing else (lambda c: F.col(c).isNotNull())
-    return df.where(reduce(lambda a, b: a & b, [test(c) for c in cols]))
-
-
-def filter_state_code(df: DataFrame, col: str) -> DataFrame:
-    """Rows whose state value is two characters once trailing spaces go."""
-    return df.where(state_code_ok(col))
-
-
-def filter_slice(df: DataFrame, equals: dict[str, object] | None = None,
-                 at_least: dict[str, object] | None = None,
-                 one_of: dict[str, list] | None = None) -> DataFrame:
-    """Conjunction of equality, lower-bound and list predicates."""
-    conds = [F.col(c) == v for c, v in (equals or {}).items()]
-    conds += [F.col(c) >= v for c, v in (at_least or {}).items()]
-    conds += [F.col(c).isin(list(vs)) for c, vs in (one_of or {}).items()]
-    return df.where(reduce(lambda a, b: a & b, conds)) if conds else df
-
-
-def filter_contains(df: DataFrame, col: str, text: str) -> DataFrame:
-    """Rows whose text contains ``text``, case ignored."""
-    return df.where(F.lower(F.col(col)).contains(text.lower()))
-
-
-# --- Joins -----------------------------------------------------------------------------------
-
-def join_composite_key(left: DataFrame, right: DataFrame, cols: list[str],
-                       how: str = "inner") -> DataFrame:
-    """Equi-join on several key columns; a NULL key part never matches."""
-    return left.join(right, cols, how)
-
-
-def anti_join_new(rows: DataFrame, target: DataFrame, key: list[str]) -> DataFrame:
-    """Rows whose key is not yet in ``target`` (NOT EXISTS)."""
-    return rows.join(target.select(*key), key, "left_anti")
-
-
-def join_case_insensitive(left: DataFrame, right: DataFrame, left_col: str, right_col: str,
-                          how: str = "inner") -> DataFrame:
-    """Join on text equal up to case and trailing spaces (accents stay significant)."""
-    r = right.withColumn("_jk", name_key(right_col))
-    return left.withColumn("_jk", name_key(left_col)).join(r, "_jk", how).drop("_jk")
-
-
-# --- Sorts and top-k -------------------------------------------------------------------------
-
-def sort_rows(df: DataFrame, keys: list[tuple[str, bool]]) -> DataFrame:
-    """Sort by several columns; each key is (column, ascending). NULL sorts lowest."""
-    return df.orderBy(*[F.asc_nulls_first(c) if asc else F.desc_nulls_last(c) for c, asc in keys])
-
-
-def preview(df: DataFrame, n: int = 5, order: list[str] | None = None) -> DataFrame:
-    """The first ``n`` rows; pass ``order`` for a defined choice."""
-    return (df.orderBy(*order) if order else df).limit(n)
-
-
-def top_k(df: DataFrame, by: list[Column], k: int) -> DataFrame:
-    """The ``k`` highest rows overall (a single take-ordered step, no full sort)."""
-    return df.orderBy(*by).limit(k)
-
 
 def top_values_per_group(df: DataFrame, key: str, col: str, k: int = 5,
                          out: str | None = None, sep: str = ", ") -> DataFrame:

@@ -18,7 +18,6 @@ import hashlib
 import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +25,6 @@ from ..functions.text import is_present, name_key
 from ..operators import dimensions as D
 from ..operators import facts as FX
 from ..operators.keys import broadcast_if_small, max_id
-from ..schemas import STAGING_COLUMNS
 from ..session import store_root
 from ..sources.store import _read_text_file, _write_text_file, path_exists
 from ..sources.tables import POSITION, ensure_position, read_table
@@ -115,14 +113,11 @@ def rebuild_warehouse(spark: SparkSession, staging: DataFrame, root: str,
     plain = staging.drop(POSITION) if POSITION in staging.columns else staging
     dims = build_dimensions(plain, atc, save=_version_saver(spark, vdir))
     staged = positioned if positioned is not None else ensure_position(staging)
-    # Facts and rejects come from one classification pass; a lost executor
-    # recomputes its cached blocks from the lineage.
-    classified = FX.classify(staged, dims).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_fact(FX.fact_rows(classified, atc, POSITION), f"{vdir}/fact")
-        FX.reject_rows(classified).write.mode("errorifexists").parquet(f"{vdir}/rejects")
-    finally:
-        classified.unpersist()
+    # Facts and rejects come from one classification pass, kept on shared storage.
+    FX.classify(staged, dims).write.mode("errorifexists").parquet(f"{vdir}/classified")
+    classified = spark.read.parquet(f"{vdir}/classified")
+    write_fact(FX.fact_rows(classified, atc, POSITION), f"{vdir}/fact")
+    FX.reject_rows(classified).write.mode("errorifexists").parquet(f"{vdir}/rejects")
     _write_text_file(spark, f"{root}/_CURRENT", version)
     return load_warehouse(spark, root)
 
@@ -130,12 +125,12 @@ def rebuild_warehouse(spark: SparkSession, staging: DataFrame, root: str,
 def write_fact(facts: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write facts partitioned by start year, files sorted by location and topic.
 
-    Range partitioning on (year, location, topic) balances the write tasks
-    even when one year or one state holds most rows, keeps each task to a few
+    Range partitioning on (year, location, topic, id) balances the write tasks
+    even when one combination of them holds most rows, keeps each task to a few
     year folders, and gives every file narrow min/max ranges for skipping.
     """
     n = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    order = ["YearStart", "LocationID", "TopicID"]
+    order = ["YearStart", "LocationID", "TopicID", "ObservationID"]
     (facts.repartitionByRange(n, *order).sortWithinPartitions(*order)
      .write.mode(mode).partitionBy("YearStart").parquet(path))
 
@@ -301,7 +296,3 @@ def dimension_members_by_batch(first_seen: dict[str, DataFrame]) -> DataFrame:
         out = out.unionByName(p)
     return out.select("dimension", "natural_key", F.col("id").cast("int"),
                       F.col("first_batch").cast("int"))
-
-
-def staging_columns(df: DataFrame) -> DataFrame:
-    return df.select(*STAGING_COLUMNS)

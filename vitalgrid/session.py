@@ -7,11 +7,8 @@ every executor.  The library never picks a machine-local folder by itself.
 
 from __future__ import annotations
 
-import hashlib
-import os
 import tempfile
 import uuid
-from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -72,29 +69,19 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 NAMESPACE_CONF = "spark.vitalgrid.namespace"
 
 
-@lru_cache(maxsize=1)
-def code_fingerprint() -> str:
-    """Short hash of the library source: stored tables are kept per code version,
-    so a changed rule never reads tables built under the old one."""
-    h = hashlib.sha256()
-    root = os.path.dirname(os.path.abspath(__file__))
-    for dirpath, _, files in sorted(os.walk(root)):
-        for f in sorted(files):
-            if f.endswith(".py"):
-                with open(os.path.join(dirpath, f), "rb") as fh:
-                    h.update(f.encode() + fh.read())
-    return h.hexdigest()[:12]
+# Raise this when a loading rule changes, so tables stored under the old rule are not read.
+STORE_VERSION = 2
 
 
 def store_root(spark: SparkSession) -> str:
-    """Where the library keeps its tables: below the work root, per code version,
+    """Where the library keeps its tables: below the work root, per version of the loading rules,
     in an optional namespace.
 
     Setting ``spark.vitalgrid.namespace`` gives a run its own set of stored
     tables (for example to time a build from scratch).
     """
     ns = spark.conf.get(NAMESPACE_CONF, None)
-    return f"{work_root(spark)}/vitalgrid/{code_fingerprint()}" + (f"/{ns}" if ns else "")
+    return f"{work_root(spark)}/vitalgrid/v{STORE_VERSION}" + (f"/{ns}" if ns else "")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

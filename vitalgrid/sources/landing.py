@@ -29,18 +29,20 @@ def read_extract_csv(spark: SparkSession, path: str, multiline: bool = False) ->
 
 
 def read_csv_inferred(spark: SparkSession, path: str, na_values: list[str] | None = None) -> DataFrame:
-    """Names from the header, types inferred from the whole file.
+    """Names from the header, types inferred from all values but missing ones.
 
     Raises ``FileNotFoundError`` when the path does not exist.
     """
     from .store import path_exists
     if not path_exists(spark, path):
         raise FileNotFoundError(path)
-    df = (spark.read.option("header", True).option("escape", '"').option("inferSchema", True)
-          .option("samplingRatio", 1.0).csv(path))
-    for token in na_values or []:
-        df = df.replace(token, None)
-    return df
+    from ..operators.profiling import staging_infer_schema
+    text = spark.read.option("header", True).option("escape", '"').csv(path)
+    if na_values:
+        text = text.replace({token: None for token in na_values})
+    types = {r["column_name"]: r["inferred_type"] for r in staging_infer_schema(text).collect()}  # one row a column
+    return text.select(*[F.expr(f"try_cast(trim(`{c}`) AS {types[c]})").alias(c)
+                         if types.get(c, "string") != "string" else F.col(f"`{c}`") for c in text.columns])
 
 
 def by_position(df: DataFrame) -> DataFrame:

@@ -36,11 +36,13 @@ def _write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    _, final_p = _fs(spark, path)
-    if fs.exists(final_p):
-        fs.delete(final_p, False)
-    if not fs.rename(tmp_p, final_p):
-        raise RuntimeError(f"could not move pointer into place at {path}")
+    # One step replaces the old file, so there is always a pointer to read.
+    jvm = spark._jvm
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    final_p = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(path))
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(final_p.toUri(), spark._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(tmp_p), final_p, options)
 
 
 def _read_text_file(spark: SparkSession, path: str) -> str | None:
@@ -91,11 +93,6 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(snap)
 
 
-def append_rows(df: DataFrame, table_dir: str) -> None:
-    """Append to an insert-only table folder (one commit per call)."""
-    df.write.mode("append").parquet(table_dir)
-
-
 def table_append(df: DataFrame, table_dir: str, schema: StructType,
                  defaults: dict[str, object] | None = None) -> None:
     """Append by column list: ``df``'s columns land on the table's schema by name;

@@ -26,9 +26,13 @@ def _file_columns(scan: DataFrame) -> DataFrame:
                        F.col("_metadata.row_index").alias("_row_index"))
 
 
-def _positions(with_files: DataFrame, out: str) -> DataFrame:
-    """Join per-file row offsets onto rows carrying ``_file`` and ``_row_index``."""
-    offsets = (with_files.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+def _positions(with_files: DataFrame, whole: DataFrame, out: str) -> DataFrame:
+    """Join per-file row offsets onto rows carrying ``_file`` and ``_row_index``.
+
+    Offsets come from the ``whole`` files: row indexes count every row, also
+    where ``with_files`` is a filtered scan.
+    """
+    offsets = (whole.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
                .withColumn("_offset", F.coalesce(
                    F.sum("_n").over(Window.orderBy("_file").rowsBetween(
                        Window.unboundedPreceding, -1)), F.lit(0)))
@@ -43,33 +47,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
                with_position: bool = False) -> DataFrame:
     """Read ``name`` from a folder holding one Parquet dataset per table.
 
-    A large table arrives as many files and splits, so its scan is already
-    spread over the cluster.  A table stored as one or two row groups would be
-    scanned by one or two tasks; such a scan is spread over the session's
-    parallelism by a hash of (file, row index): deterministic on retry, no
-    sort, and no data column is read for it, so unused columns are still
-    pruned.  Positions are taken before the spread, so file order survives.
+    ``with_position`` adds each row's position in file order.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")  # arrival times are stored in UTC
     scan = spark.read.parquet(table_path(tables_dir, name))
-    data_cols = scan.columns
-    splits = scan.rdd.getNumPartitions()
-    target = spark.sparkContext.defaultParallelism
-    spread = splits < target
-    if not with_position and not spread:
-        return scan
-    rows = _file_columns(scan)
-    if with_position:
-        rows = _positions(rows, POSITION)
-    if spread:
-        rows = rows.repartition(target, F.xxhash64("_file", "_row_index"))
-    return rows.select(*data_cols, *([POSITION] if with_position else []))
+    return add_file_position(scan) if with_position else scan
 
 
 def add_file_position(df: DataFrame, out: str = POSITION) -> DataFrame:
     """Add the 1-based row position in file order to a Parquet scan."""
     data_cols = df.columns
-    return _positions(_file_columns(df), out).select(*data_cols, out)
+    whole = _file_columns(df.sparkSession.read.schema(df.schema).parquet(*df.inputFiles())) if df.inputFiles() \
+        else _file_columns(df)
+    return _positions(_file_columns(df), whole.select("_file"), out).select(*data_cols, out)
 
 
 def add_partition_position(df: DataFrame, out: str = POSITION) -> DataFrame:
