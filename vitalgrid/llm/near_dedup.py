@@ -10,8 +10,14 @@ with exactly the probability Jaccard similarity of their texts.
 Bands of registers give buckets.  In each bucket, members are compared with
 its hub, the text that meets most others, by their whole shingle sets.  The
 few that are unlike their hub go on among themselves with more hubs at once,
-until all are linked or compared with each other.  So a large group of copies
+until all are linked or compared with each other.  One bit of every register
+tells how alike two texts are about; pairs that it shows to be too unlike are
+never formed.  So a large group of copies
 costs one pair a member, and nothing is capped.
+
+A first look at a few bands finds the large groups.  Afterwards a group sends
+one member, another one each time, to every bucket that it shares with other
+texts; buckets within one group need no more work.
 """
 
 from __future__ import annotations
@@ -30,6 +36,9 @@ from vitalgrid.llm.words import hash_words, mix, runs, slices, split_words
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 48, 8    # misses a pair of similarity 0.8 once in 7,000 times, one of 0.85 once in millions
+BIT_WORDS = BANDS * ROWS // 64
+FIRST_BANDS = 6        # enough to find most members of a large group
+SURE = 4.5             # standard deviations by which register bits may differ more than expected
 MORE_HUBS = 8          # how many times more hubs each further round has
 
 
@@ -94,18 +103,22 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             bands = np.full((n, BANDS), 7, np.uint64) + np.arange(BANDS, dtype=np.uint64)
             for r in range(ROWS):
                 bands = mix(bands) ^ registers[:, :, r]
+            flat = registers.reshape(n, BANDS * ROWS)
+            bits = np.packbits((mix(flat ^ (np.arange(BANDS * ROWS, dtype=np.uint64) << np.uint64(51))) >> np.uint64(63))
+                               .astype(bool), axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), part.column("text_hash"), pa.array(_digests(text, shingle, weight, n), pa.binary()),
                  pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * BANDS, pa.int32()),
                                           pa.array(mix(bands).view(np.int64).ravel())),
                  pa.array(np.bincount(text, minlength=n), pa.int32()),
-                 pa.array(_peaks(text, weight, n))],
-                ["id", "text_hash", "digest", "bands", "n", "peak"])
+                 pa.array(_peaks(text, weight, n)),
+                 pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * BIT_WORDS, pa.int32()), pa.array(bits.ravel()))],
+                ["id", "text_hash", "digest", "bands", "n", "peak", "bits"])
 
     rows = docs.select(docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("text_hash"),
                        docs[text_col].alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, text_hash long, digest binary, bands array<long>, n int, peak double")
+    return rows.mapInArrow(run, f"id {kind}, text_hash long, digest binary, bands array<long>, n int, peak double, bits array<long>")
 
 
 def _peaks(text: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
@@ -183,28 +196,38 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
             .select("node", "hub", "a", "b").mapInArrow(run, "node long, hub long, linked boolean"))
 
 
-def _links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame | None:
-    """Similar pairs (node, hub) among the members (bucket, node, meets, n, peak) of each bucket.
+def _meet(members: DataFrame, sets: DataFrame, hubs: int, similarity: float) -> DataFrame:
+    """Compare the members (bucket, node, meets, n, peak, bits) of each bucket with ``hubs`` of them.
 
+    Returns bucket, node, hub and ``linked``; a hub meets itself unlinked.
     Texts a and b overlap by n_a * peak_b at most, so a pair where that is
-    below ``similarity`` is never formed.
+    below ``similarity`` is never formed, nor one whose register bits differ too often.
     """
-    links, hubs = None, 1
+    size, odds = BANDS * ROWS, (1 - similarity) / 2   # of two differing registers, half have the same bit
+    most = size * odds + SURE * (size * odds * (1 - odds)) ** 0.5
+    differ = sum(F.bit_count(F.col("bits")[k].bitwiseXOR(F.col("best.bits")[k])) for k in range(BIT_WORDS))
     enough = (F.col("n") * F.col("best.peak") >= similarity - 1e-9) & (F.col("best.n") * F.col("peak") >= similarity - 1e-9)
+    slot = F.pmod(F.xxhash64("node"), F.lit(hubs))
+    chosen = members.groupBy(F.col("bucket").alias("_bucket"), slot.alias("slot")).agg(
+        F.max(F.struct("meets", "node", "n", "peak", "bits")).alias("best")).drop("slot")
+    hub = F.col("best.node")
+    met = (members.join(chosen, (F.col("bucket") == F.col("_bucket")) & enough & (differ <= most))
+           .select("bucket", "node", hub.alias("hub"), F.greatest("node", hub).alias("a"), F.least("node", hub).alias("b")))
+    pairs = met.where("a != b").select(F.col("a").alias("node"), F.col("b").alias("hub")).distinct()
+    checked = _verified(pairs, sets, similarity).select(F.col("node").alias("a"), F.col("hub").alias("b"), "linked")
+    return stored(met.join(checked, ["a", "b"], "left")
+                  .select("bucket", "node", "hub", F.coalesce("linked", F.lit(False)).alias("linked")), "near")
+
+
+def _links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame | None:
+    """Similar pairs (node, hub) among the members of each bucket."""
+    links, hubs = None, 1
     while not members.isEmpty():
-        slot = F.pmod(F.xxhash64("node"), F.lit(hubs))
-        chosen = members.groupBy(F.col("bucket").alias("_bucket"), slot.alias("slot")).agg(
-            F.max(F.struct("meets", "node", "n", "peak")).alias("best")).drop("slot")
-        hub = F.col("best.node")
-        met = stored(members.join(chosen, (F.col("bucket") == F.col("_bucket")) & enough)
-                     .select("bucket", "node", F.greatest("node", hub).alias("a"), F.least("node", hub).alias("b")), "near")
-        checked = stored(_verified(met.where("a != b").select(F.col("a").alias("node"), F.col("b").alias("hub")).distinct(),
-                                   sets, similarity), "near")
-        found = checked.where("linked").select("node", "hub")
+        met = _meet(members, sets, hubs, similarity)
+        found = met.where("linked").select("node", "hub")
         links = found if links is None else links.unionByName(found)
         # A hub has met everyone; members unlike all hubs go on, unless one is left alone.
-        linked = met.join(found.select(F.col("node").alias("a"), F.col("hub").alias("b")), ["a", "b"], "left_semi")
-        done = linked.unionByName(met.where("a = b")).select("bucket", "node").distinct()
+        done = met.where("linked OR node = hub").select("bucket", "node").distinct()
         failed = members.join(done, ["bucket", "node"], "left_anti")
         company = failed.groupBy("bucket").agg(F.count(F.lit(1)).alias("left")).where("left > 1")
         members = stored(failed.join(company, "bucket", "left_semi"), "near")
@@ -212,6 +235,20 @@ def _links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     return links
 
 
+def _members(texts: DataFrame, bands: int, roots: DataFrame | None = None) -> DataFrame:
+    """One member of each group (``roots``) in every bucket of the first ``bands`` that several groups share."""
+    spread = texts.select("node", F.slice("bands", 1, bands).alias("bands"))
+    spread = spread.withColumn("root", F.col("node")) if roots is None else spread.join(roots, "node", "left")
+    spread = spread.select("node", F.coalesce("root", "node").alias("root"), F.explode("bands").alias("bucket"))
+    # The smallest node after flipping the bucket's bits is another one in each bucket; flipping again gives it back.
+    one = spread.groupBy("bucket", "root").agg(F.min(F.col("node").bitwiseXOR(F.col("bucket"))).alias("drawn"))
+    shared = one.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = stored(one.join(shared, "bucket")
+                     .select("bucket", F.col("drawn").bitwiseXOR(F.col("bucket")).alias("node"), "size"), "near")
+    meets = members.groupBy("node").agg(F.sum("size").alias("meets")).join(texts.select("node", "n", "peak", "bits"), "node")
+    return stored(members.drop("size").join(meets, "node"), "near")
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of links (``node``, ``hub``): every linked node with its smallest one, ``root``.
 
@@ -250,20 +287,18 @@ def near_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     order = F.struct(F.col("id").isNull().alias("no_id"), "id", "row")
     texts = stored(docs_rows.where("digest IS NOT NULL").groupBy("digest")
                    .agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("copies"), F.min("bands").alias("bands"),
-                        F.min("n").alias("n"), F.min("peak").alias("peak"))
+                        F.min("n").alias("n"), F.min("peak").alias("peak"), F.min("bits").alias("bits"))
                    .withColumn("node", F.monotonically_increasing_id()), "near")
-    spread = texts.select("node", F.explode("bands").alias("bucket"))
-    shared = spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = stored(spread.join(shared, "bucket"), "near")
-    meets = members.groupBy("node").agg(F.sum("n").alias("meets"))
-    sets = stored(_shingle_sets(docs, meets.join(texts, "node").select("node", "digest", "first.id"),
-                                id_col, text_col), "near")
-    members = members.drop("n").join(meets, "node").join(texts.select("node", "n", "peak"), "node")
-    links = _links(stored(members, "near"), sets, similarity)
-    if links is None:
-        rooted = texts.withColumn("root", F.col("node"))
-    else:
-        rooted = texts.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    some = _members(texts, FIRST_BANDS)
+    where = texts.select("node", "digest", "first.id")
+    sets = stored(_shingle_sets(docs, where.join(some, "node", "left_semi"), id_col, text_col), "near")
+    stars = _meet(some, sets, 1, similarity).where("linked").groupBy("node").agg(F.min("hub").alias("root"))
+    members = _members(texts, BANDS, stars)
+    lacking = where.join(members, "node", "left_semi").join(sets, "node", "left_anti")
+    sets = sets.unionByName(stored(_shingle_sets(docs, lacking, id_col, text_col), "near"))
+    links, stars = _links(members, sets, similarity), stars.withColumnRenamed("root", "hub")
+    roots = components(stars if links is None else links.unionByName(stars))
+    rooted = texts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     rooted = stored(rooted.select("digest", "root", "first", "copies"), "near")
     classes = rooted.groupBy("root").agg(F.min("first").alias("first"), F.sum("copies").alias("class_size"))
     found = docs_rows.select("id", "row", "digest", "text_hash").join(rooted.join(classes.withColumnRenamed("first", "stays"), "root")
