@@ -82,6 +82,12 @@ def test_near_copies(docs, texts):
     assert left.columns == docs.columns and {2, 4, 5} & {r.doc_id for r in left.collect()} == set()
 
 
+def test_rows_that_repeat_a_kept_document_stay(spark):
+    data = [(1, prose(1, 30))] * 3 + [(2, prose(1, 30))] * 3 + [(3, prose(2, 30))]
+    left = near_dedup.drop_near_copies(spark.createDataFrame(data, "doc_id long, text string"))
+    assert sorted(r.doc_id for r in left.collect()) == [1, 1, 1, 3]
+
+
 def test_probability_jaccard_by_definition():
     draw = np.random.default_rng(3)
     for _ in range(20):

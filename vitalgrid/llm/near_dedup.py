@@ -318,6 +318,6 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     classes = stored(near_classes(docs, id_col, text_col, similarity), "near")
     key = [F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash")]
-    gone = classes.where("NOT kept").select(*key).exceptAll(classes.where("kept").select(*key)).distinct()
+    gone = classes.where("NOT kept").select(*key).subtract(classes.where("kept").select(*key))
     return docs.join(gone, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text_col)) == F.col("_hash")),
                      "left_anti")
