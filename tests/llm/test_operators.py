@@ -88,6 +88,21 @@ def test_rows_that_repeat_a_kept_document_stay(spark):
     assert sorted(r.doc_id for r in left.collect()) == [1, 1, 1, 3]
 
 
+def test_texts_like_one_member_of_a_large_group_join_it(spark):
+    """Copies with one changed word, and texts that are similar to their own copy only."""
+    base, data = prose(1, 200).split(), []
+    for i in range(120):
+        copy = list(base)
+        copy[10 + i] = f"copy{i}"
+        data.append((i, " ".join(copy)))
+        if i % 3 == 0:
+            for k in (140, 155, 170, 185):
+                copy[k] = f"other{i}"
+            data.append((1000 + i, " ".join(copy)))
+    found = near_dedup.near_classes(spark.createDataFrame(data, "doc_id long, text string")).collect()
+    assert {(r.class_id, r.class_size) for r in found} == {(0, 160)} and sum(r.kept for r in found) == 1
+
+
 def test_probability_jaccard_by_definition():
     draw = np.random.default_rng(3)
     for _ in range(20):

@@ -7,17 +7,17 @@ random register, and the earliest one keeps it.  Shingles whose next arrival
 is later than all registers stop early.  Two signatures agree in a register
 with exactly the probability Jaccard similarity of their texts.
 
-Bands of registers give buckets.  In each bucket, members are compared with
-its hub, the text that meets most others, by their whole shingle sets.  The
-few that are unlike their hub go on among themselves with more hubs at once,
-until all are linked or compared with each other.  One bit of every register
+Bands of registers give buckets.  In each bucket, members are first compared
+with its hub, the text that meets most others, by their whole shingle sets.  A
+look at a few bands finds the large groups; then each group sends one member,
+another one each time, to the hubs of all its buckets.  So most copies are
+linked at the price of one pair a member.
+
+What is still apart is then compared in full: every text with every text of
+another class in its buckets, first for a few texts, at last for all.  Classes
+that grow together on the way need no more pairs.  One bit of every register
 tells how alike two texts are about; pairs that it shows to be too unlike are
-never formed.  So a large group of copies
-costs one pair a member, and nothing is capped.
-
-A first look at a few bands finds the large groups.  Afterwards a group sends
-one member, another one each time, to every bucket that it shares with other
-texts; buckets within one group need no more work.
+never formed.  Nothing else is left out.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalgrid.llm.tables import stored
@@ -39,7 +39,8 @@ BANDS, ROWS = 48, 8    # misses a pair of similarity 0.8 once in 7,000 times, on
 BIT_WORDS = BANDS * ROWS // 64
 FIRST_BANDS = 6        # enough to find most members of a large group
 SURE = 4.5             # standard deviations by which register bits may differ more than expected
-MORE_HUBS = 8          # how many times more hubs each further round has
+SHARES = [64, 8, 1]    # one text in so many meets all texts of other classes; at last every text does
+SIDE_BY_SIDE = 1_000   # texts of a bucket that one task compares with the others
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -196,43 +197,54 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
             .select("node", "hub", "a", "b").mapInArrow(run, "node long, hub long, linked boolean"))
 
 
-def _meet(members: DataFrame, sets: DataFrame, hubs: int, similarity: float) -> DataFrame:
-    """Compare the members (bucket, node, meets, n, peak, bits) of each bucket with ``hubs`` of them.
+def _alike(a: str, b: str, similarity: float) -> Column:
+    """False where two texts (structs ``a`` and ``b`` of n, peak and bits) can't be similar enough.
 
-    Returns bucket, node, hub and ``linked``; a hub meets itself unlinked.
-    Texts a and b overlap by n_a * peak_b at most, so a pair where that is
-    below ``similarity`` is never formed, nor one whose register bits differ too often.
+    They overlap by n_a * peak_b at most, and their register bits differ about as often as their registers.
     """
     size, odds = BANDS * ROWS, (1 - similarity) / 2   # of two differing registers, half have the same bit
     most = size * odds + SURE * (size * odds * (1 - odds)) ** 0.5
-    differ = sum(F.bit_count(F.col("bits")[k].bitwiseXOR(F.col("best.bits")[k])) for k in range(BIT_WORDS))
-    enough = (F.col("n") * F.col("best.peak") >= similarity - 1e-9) & (F.col("best.n") * F.col("peak") >= similarity - 1e-9)
-    slot = F.pmod(F.xxhash64("node"), F.lit(hubs))
-    chosen = members.groupBy(F.col("bucket").alias("_bucket"), slot.alias("slot")).agg(
-        F.max(F.struct("meets", "node", "n", "peak", "bits")).alias("best")).drop("slot")
-    hub = F.col("best.node")
-    met = (members.join(chosen, (F.col("bucket") == F.col("_bucket")) & enough & (differ <= most))
-           .select("bucket", "node", hub.alias("hub"), F.greatest("node", hub).alias("a"), F.least("node", hub).alias("b")))
-    pairs = met.where("a != b").select(F.col("a").alias("node"), F.col("b").alias("hub")).distinct()
-    checked = _verified(pairs, sets, similarity).select(F.col("node").alias("a"), F.col("hub").alias("b"), "linked")
-    return stored(met.join(checked, ["a", "b"], "left")
-                  .select("bucket", "node", "hub", F.coalesce("linked", F.lit(False)).alias("linked")), "near")
-
-
-def _links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame | None:
-    """Similar pairs (node, hub) among the members of each bucket."""
-    links, hubs = None, 1
-    while not members.isEmpty():
-        met = _meet(members, sets, hubs, similarity)
-        found = met.where("linked").select("node", "hub")
-        links = found if links is None else links.unionByName(found)
-        # A hub has met everyone; members unlike all hubs go on, unless one is left alone.
-        done = met.where("linked OR node = hub").select("bucket", "node").distinct()
-        failed = members.join(done, ["bucket", "node"], "left_anti")
-        company = failed.groupBy("bucket").agg(F.count(F.lit(1)).alias("left")).where("left > 1")
-        members = stored(failed.join(company, "bucket", "left_semi"), "near")
-        hubs *= MORE_HUBS
-    return links
+    differ = sum(F.bit_count(F.col(f"{a}.bits")[k].bitwiseXOR(F.col(f"{b}.bits")[k])) for k in range(BIT_WORDS))
+    least = similarity - 1e-9
+    return ((F.col(f"{a}.n") * F.col(f"{b}.peak") >= least) & (F.col(f"{b}.n") * F.col(f"{a}.peak") >= least)
+            & (differ <= most))
+
+
+def _meet(members: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (node, hub) of the members (bucket, meets, text) of each bucket with the one that meets most others."""
+    chosen = members.groupBy(F.col("bucket").alias("_bucket")).agg(F.max(F.struct("meets", "text")).alias("best"))
+    chosen = chosen.select("_bucket", F.col("best.text").alias("other"))
+    met = members.join(chosen, (F.col("bucket") == F.col("_bucket")) & _alike("text", "other", similarity))
+    return _pairs(met)
+
+
+def _pairs(met: DataFrame) -> DataFrame:
+    """Each pair of different nodes among the structs ``text`` and ``other`` once."""
+    a, b = F.col("text.node"), F.col("other.node")
+    return stored(met.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("hub")).distinct(), "near")
+
+
+def _apart(texts: DataFrame, roots: DataFrame, share: int, similarity: float) -> DataFrame:
+    """Pairs of texts of different classes (``roots``) that share a bucket and may be similar.
+
+    One side of the pairs is one text in ``share``.  In each bucket, texts
+    outside its largest class meet all others, so a class is never paired with itself there.
+    """
+    rooted = texts.join(roots, "node", "left").select(
+        F.coalesce("root", "node").alias("root"), F.struct("node", "n", "peak", "bits").alias("text"), "bands")
+    spread = rooted.select(F.explode("bands").alias("bucket"), "root", "text")
+    mixed = (spread.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("bucket").agg(F.count(F.lit(1)).alias("classes"), F.sum("n").alias("size"),
+                                    F.max(F.struct("n", "root"))["root"].alias("largest"))
+             .where("classes > 1").select("bucket", "largest", F.ceil(F.col("size") / SIDE_BY_SIDE).alias("parts")))
+    members = stored(spread.join(mixed, "bucket"), "near")
+    few = members.where("root != largest").select(
+        "bucket", "root", "text", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    node = F.col("text.node")
+    many = members.where(F.pmod(F.xxhash64(node), F.lit(share)) == 0).select(
+        "bucket", F.pmod(F.xxhash64(node, F.lit(1)), "parts").alias("part"),
+        F.col("root").alias("_root"), F.col("text").alias("other"))
+    return _pairs(few.join(many, ["bucket", "part"]).where((F.col("root") != F.col("_root")) & _alike("text", "other", similarity)))
 
 
 def _members(texts: DataFrame, bands: int, roots: DataFrame | None = None) -> DataFrame:
@@ -245,8 +257,9 @@ def _members(texts: DataFrame, bands: int, roots: DataFrame | None = None) -> Da
     shared = one.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stored(one.join(shared, "bucket")
                      .select("bucket", F.col("drawn").bitwiseXOR(F.col("bucket")).alias("node"), "size"), "near")
-    meets = members.groupBy("node").agg(F.sum("size").alias("meets")).join(texts.select("node", "n", "peak", "bits"), "node")
-    return stored(members.drop("size").join(meets, "node"), "near")
+    meets = members.groupBy("node").agg(F.sum("size").alias("meets")).join(
+        texts.select("node", F.struct("node", "n", "peak", "bits").alias("text")), "node")
+    return members.drop("size").join(meets, "node")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -289,15 +302,20 @@ def near_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                    .agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("copies"), F.min("bands").alias("bands"),
                         F.min("n").alias("n"), F.min("peak").alias("peak"), F.min("bits").alias("bits"))
                    .withColumn("node", F.monotonically_increasing_id()), "near")
-    some = _members(texts, FIRST_BANDS)
     where = texts.select("node", "digest", "first.id")
-    sets = stored(_shingle_sets(docs, where.join(some, "node", "left_semi"), id_col, text_col), "near")
-    stars = _meet(some, sets, 1, similarity).where("linked").groupBy("node").agg(F.min("hub").alias("root"))
-    members = _members(texts, BANDS, stars)
-    lacking = where.join(members, "node", "left_semi").join(sets, "node", "left_anti")
-    sets = sets.unionByName(stored(_shingle_sets(docs, lacking, id_col, text_col), "near"))
-    links, stars = _links(members, sets, similarity), stars.withColumnRenamed("root", "hub")
-    roots = components(stars if links is None else links.unionByName(stars))
+    sets = roots = None
+    for step in [lambda: _meet(_members(texts, FIRST_BANDS), similarity),
+                 lambda: _meet(_members(texts, BANDS, roots), similarity),
+                 *[lambda share=share: _apart(texts, roots, share, similarity) for share in SHARES]]:
+        pairs = step()
+        wanted = pairs.select("node").union(pairs.select("hub")).distinct()
+        if sets is not None:
+            wanted = wanted.join(sets, "node", "left_anti")
+        more = stored(_shingle_sets(docs, where.join(wanted, "node", "left_semi"), id_col, text_col), "near")
+        sets = more if sets is None else sets.unionByName(more)
+        links = stored(_verified(pairs, sets, similarity).where("linked").select("node", "hub"), "near")
+        if roots is None or not links.isEmpty():
+            roots = components(links if roots is None else links.unionByName(roots.withColumnRenamed("root", "hub")))
     rooted = texts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     rooted = stored(rooted.select("digest", "root", "first", "copies"), "near")
     classes = rooted.groupBy("root").agg(F.min("first").alias("first"), F.sum("copies").alias("class_size"))
