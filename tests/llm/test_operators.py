@@ -149,6 +149,14 @@ def test_outliers_are_found(spark):
     assert {r.doc_id for r in found.collect() if not r.kept} == {i for i, *_ in odd}
 
 
+def test_small_sources_are_judged_with_their_language(spark):
+    """A small source of nothing but made-up junk beside a large plain one."""
+    plain = [(i, prose(i, 60 + i % 140), "xx", "large") for i in range(400)]
+    junk = [(1000 + i, " ".join(w + "$$$%%%" for w in prose(i, 100).split()), "xx", "small") for i in range(50)]
+    found = quality.flag_outliers(spark.createDataFrame(plain + junk, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in found.collect() if not r.kept} == {i for i, *_ in junk}
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     texts = [prose(i // 4, 5) for i in range(800)] + ["popular"] * 200
     found = sharding.assign_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 5).collect()

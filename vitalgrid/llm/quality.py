@@ -74,16 +74,25 @@ def _features(n: dict[str, Column]) -> dict[str, Column]:
 
 
 def _groups(rows: DataFrame) -> DataFrame:
-    """Add ``fit``: the language and source, or only the language, or neither where rows are few."""
+    """Add ``fit``, the estimate that judges a row, and ``shapes``, all estimates that the row has a part in.
+
+    A row is judged with its language and source, or only the language, or
+    neither where rows are few.  An estimate comes from all rows of its
+    language, or of the table, also from those that are judged more closely.
+    """
     sizes = rows.groupBy("_lang", "_source").agg(F.count(F.lit(1)).alias("n"))
     none = F.lit(None).cast("string")
     key = lambda level, lang, source: F.struct(F.lit(level).alias("level"), lang.alias("lang"), source.alias("source"))
     # One row per language and source.
-    fits = (sizes.withColumn("n_lang", F.sum("n").over(Window.partitionBy("_lang")))
-            .select(F.struct("_lang", "_source").alias("_key"),
-                    F.when(F.col("n") >= GROUP_ROWS, key(2, F.col("_lang"), F.col("_source")))
-                    .when(F.col("n_lang") >= GROUP_ROWS, key(1, F.col("_lang"), none))
-                    .otherwise(key(0, none, none)).alias("fit")))
+    lang = Window.partitionBy("_lang")
+    sizes = stored(sizes.withColumns({"n_lang": F.sum("n").over(lang), "least": F.min("n").over(lang)}), "quality")
+    own, language, top = key(2, F.col("_lang"), F.col("_source")), key(1, F.col("_lang"), none), key(0, none, none)
+    few = not sizes.where(F.col("n_lang") < GROUP_ROWS).isEmpty()
+    large, spoken = F.col("n") >= GROUP_ROWS, F.col("n_lang") >= GROUP_ROWS
+    fits = sizes.select(
+        F.struct("_lang", "_source").alias("_key"), F.when(large, own).when(spoken, language).otherwise(top).alias("fit"),
+        F.filter(F.array(F.when(large, own), F.when(spoken & (F.col("least") < GROUP_ROWS), language), F.when(F.lit(few), top)),
+                 lambda x: x.isNotNull()).alias("shapes"))
     return rows.withColumn("_key", F.struct("_lang", "_source")).join(fits, "_key").drop("_key", "_lang", "_source")
 
 
@@ -147,12 +156,12 @@ def flag_outliers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = stored(_groups(counted.select(id_col, "_lang", "_source", *[v.alias(k) for k, v in counts.items()],
                                          failed.alias("base_failed"),
                                          *[v.alias(k) for k, v in _features(counts).items()])), "quality")
-    scored = rows.join(_fit(rows.where("NOT base_failed")), "fit", "left").select(
-        id_col, "fit", *counts, "base_failed", _distance().alias("distance"))
-    scored = stored(scored, "quality")
+    shaping = stored(rows.where("NOT base_failed").select(F.explode("shapes").alias("fit"), *FEATURES), "quality")
+    fit = _fit(shaping)
     # The fit comes from central rows only; the median distance puts it back to scale.
-    scale = scored.where("NOT base_failed").groupBy("fit").agg(
+    scale = shaping.join(fit, "fit").select("fit", _distance().alias("distance")).groupBy("fit").agg(
         F.greatest(F.lit(1.0), F.percentile_approx("distance", 0.5) / MEDIAN_DISTANCE).alias("scale"))
+    scored = rows.join(fit, "fit", "left").select(id_col, "fit", *counts, "base_failed", _distance().alias("distance"))
     distance = F.col("distance") / F.col("scale")
     return scored.join(scale, "fit", "left").select(
         id_col, *counts, "base_failed",
