@@ -157,6 +157,17 @@ def test_small_sources_are_judged_with_their_language(spark):
     assert {r.doc_id for r in found.collect() if not r.kept} == {i for i, *_ in junk}
 
 
+def test_mild_junk_is_found_and_clean_texts_stay(spark):
+    """Made-up junk: one or two symbols stuck to every word, and a short line again and again."""
+    texts = [prose(i, 60 + i % 140) for i in range(400)]
+    junk = [" ".join(w + "$#"[:1 + i % 2] for w in prose(500 + i, 100).split()) for i in range(10)]
+    junk += [prose(600 + i, 200) + "\nread more\n" * 30 for i in range(10)]
+    clean = [prose(700 + i, 100) + " R&D costs $5 & more" + "\nmore\n" * 3 for i in range(10)]
+    data = [(i, t, "xx", "a") for i, t in enumerate(texts + clean + junk)]
+    found = quality.flag_outliers(spark.createDataFrame(data, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in found if not r.kept} == set(range(410, 430))
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     texts = [prose(i // 4, 5) for i in range(800)] + ["popular"] * 200
     found = sharding.assign_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 5).collect()

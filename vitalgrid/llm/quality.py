@@ -24,8 +24,9 @@ GROUP_ROWS = 200      # a smaller group is judged with its language, or with all
 MEDIAN_DISTANCE = 4.351   # median of chi-square with five degrees of freedom
 CUTOFF = 35.9             # its quantile at 1 - 1e-6
 FEATURES = ["length", "word_size", "symbols", "lines", "repeats"]
-# Least standard deviation of each feature: a smaller spread says nothing about quality.
-LEAST_SPREAD = {"length": 1.0, "word_size": 0.15, "symbols": 0.1, "lines": 0.6, "repeats": 0.12}
+# Least standard deviation of each feature.  Most texts have no symbols or repeated lines at all, so these set
+# the scale there: one symbol a word or a dozen repeats of a line stand out, a few of either do not.
+LEAST_SPREAD = {"length": 1.0, "word_size": 0.15, "symbols": 0.05, "lines": 0.4, "repeats": 0.12}
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
