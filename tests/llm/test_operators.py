@@ -309,6 +309,13 @@ def test_secret_network_learns():
     assert ((net.probability(windows) >= net.threshold) == labels).mean() > 0.95
 
 
+def test_secret_network_learns_from_few_secrets(spark):
+    """Three made-up keys and hosts among many plain texts."""
+    data = [(i, prose(i, 10)) for i in range(300)]
+    data += [(400 + i, f"see {'0123456789abcdef' * 2}{i} and www.{prose(i, 1)}-example{i}.com/page") for i in range(3)]
+    assert secret_scan.train(spark.createDataFrame(data, "doc_id long, text string")) is not None
+
+
 def test_split_words():
     words = split_words(pa.array(["a b", None, "", " A\tb ", "b"]), lower=True)
     assert [words.distinct[i].as_py() for i in words.ids] == [b"a", b"b", b"a", b"b", b"b"]

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalgrid.llm.tables import stored
 from vitalgrid.llm.words import slices
 
 KINDS = ["assign", "access", "hex", "model"]
@@ -34,8 +35,7 @@ _KEYS = ("passw", "secret", "token", "api")
 
 AROUND, INSIDE = 16, 48    # characters read beside and inside a candidate; longer ones are read in steps
 WIDTH, FILTERS = 5, 24
-SAMPLE = 20_000            # documents that labelled findings are taken from, about
-LEAST_FINDINGS = 20        # of either label; with fewer, only the patterns are used
+SAMPLE = 20_000            # labelled findings that the network learns from, at most
 EPOCHS = 12
 RECALL = 0.95
 REPLACEMENT = "[SECRET]"
@@ -99,12 +99,14 @@ def _array(windows: list[bytes]) -> np.ndarray:
 
 
 def fit(windows: np.ndarray, labels: np.ndarray, seed: int = 7) -> Network | None:
-    """Train, calibrate and set the threshold; None with too few findings of either label."""
-    if min((labels == 1).sum(), (labels == 0).sum()) < LEAST_FINDINGS:
+    """Train, calibrate and set the threshold; None unless there are findings of both labels."""
+    if len(np.unique(labels)) < 2:
         return None
     draw = np.random.default_rng(seed)
     order = draw.permutation(len(labels))
     test, own = order[::4], np.setdiff1d(order, order[::4])
+    if min(len(np.unique(labels[part])) for part in (test, own)) < 2:
+        test = own = order   # too few to set any aside
     x, y = windows[own], labels[own].astype(float)
     # Each finding also comes without surroundings, so the secret itself has to convince.
     bare = x.copy()
@@ -150,26 +152,31 @@ def _calibrate(net: Network, windows: np.ndarray, labels: np.ndarray) -> None:
         net.threshold = max(0.5, float(np.quantile(secrets, 1 - RECALL, method="lower")))
 
 
-def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Network | None:
-    """Learn from the findings in a sample of about SAMPLE documents, drawn by id."""
+def findings(text: str) -> list[tuple[bytes, int]]:
+    """Candidates of a text as windows, with label 1 where a pattern covers them."""
+    found, runs = [], list(_RUN.finditer(text))
+    known = pattern_spans(text, runs)
+    for m in runs:
+        if _MIXED.match(m[0]):
+            covered = any(a < m.end() and m.start() < b for a, _, b, _ in known)
+            found.append((_windows(text, *m.span())[0], int(covered)))
+    return found
+
+
+def train(docs: DataFrame, text_col: str = "text") -> Network | None:
+    """Learn from the findings in all documents, at most SAMPLE / 2 different ones of each label."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            windows, labels = [], []
-            for text in part.column("text").to_pylist():
-                runs = list(_RUN.finditer(text))
-                known = pattern_spans(text, runs)
-                for m in runs:
-                    if _MIXED.match(m[0]):
-                        windows.append(_windows(text, *m.span())[0])
-                        labels.append(int(any(a < m.end() and m.start() < b for a, _, b, _ in known)))
-            yield pa.RecordBatch.from_arrays([pa.array(windows, pa.binary()), pa.array(labels, pa.int32())],
-                                             ["window", "label"])
-
-    step = max(1, -(-docs.count() // SAMPLE))
-    some = docs.where(F.col(text_col).isNotNull() & (F.pmod(F.xxhash64(id_col), F.lit(step)) == 0))
-    rows = some.select(F.col(text_col).alias("text")).mapInArrow(run, "window binary, label int")
-    # A page full of keys must not fill the sample: equal numbers by hash, SAMPLE at most.
-    rows = rows.orderBy(F.xxhash64("window"), "window").limit(SAMPLE).collect()
+            found = [f for text in part.column("text").to_pylist() for f in findings(text)]
+            yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in found], pa.binary()),
+                                              pa.array([label for _, label in found], pa.int32())], ["window", "label"])
+
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"))
+    found = stored(texts.mapInArrow(run, "window binary, label int"), "secrets")
+    rows = []
+    for label in (0, 1):   # drawn by hash for each label, so rare secrets are not lost among the others
+        rows += (found.where(F.col("label") == label).distinct()
+                 .orderBy(F.xxhash64("window"), "window").limit(SAMPLE // 2).collect())
     return fit(_array([r["window"] for r in rows]), np.array([r["label"] for r in rows], int))
 
 
@@ -205,7 +212,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     kind:start:end in characters; ``model`` spans come from the network.  A
     null text counts as empty.  An empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(train(docs, id_col, text_col))
+    shared = docs.sparkSession.sparkContext.broadcast(train(docs, text_col))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -236,7 +243,7 @@ def _without(text: str | None, spans: list[tuple[int, int, int, int]]) -> str |
 
 def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Replace every secret in the texts by ``[SECRET]``; rows and other columns stay as they are."""
-    shared = docs.sparkSession.sparkContext.broadcast(train(docs, id_col, text_col))
+    shared = docs.sparkSession.sparkContext.broadcast(train(docs, text_col))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text_col):
