@@ -316,6 +316,13 @@ def test_secret_network_learns_from_few_secrets(spark):
     assert secret_scan.train(spark.createDataFrame(data, "doc_id long, text string")) is not None
 
 
+def test_threshold_finds_secrets_with_low_scores():
+    net = secret_scan.Network(np.zeros((secret_scan.WIDTH, secret_scan.CODES, 2)), np.zeros(2), np.zeros(2), -1.0)
+    windows = np.zeros((20, secret_scan.INSIDE + 2 * secret_scan.AROUND), np.uint8)
+    secret_scan._calibrate(net, windows, np.array([1] + [0] * 19))
+    assert net.probability(windows)[0] < 0.5 and net.probability(windows)[0] >= net.threshold
+
+
 def test_split_words():
     words = split_words(pa.array(["a b", None, "", " A\tb ", "b"]), lower=True)
     assert [words.distinct[i].as_py() for i in words.ids] == [b"a", b"b", b"a", b"b", b"b"]

@@ -98,13 +98,14 @@ def _array(windows: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(windows), np.uint8).reshape(-1, INSIDE + 2 * AROUND)
 
 
-def fit(windows: np.ndarray, labels: np.ndarray, seed: int = 7) -> Network | None:
-    """Train, calibrate and set the threshold; None unless there are findings of both labels."""
+def fit(windows: np.ndarray, labels: np.ndarray, held: np.ndarray | None = None, seed: int = 7) -> Network | None:
+    """Train on findings that are not ``held`` out (by default a quarter is), calibrate and set the threshold; None unless there are findings of both labels."""
     if len(np.unique(labels)) < 2:
         return None
     draw = np.random.default_rng(seed)
     order = draw.permutation(len(labels))
-    test, own = order[::4], np.setdiff1d(order, order[::4])
+    test = order[::4] if held is None else np.flatnonzero(held)
+    own = np.setdiff1d(order, test)
     if min(len(np.unique(labels[part])) for part in (test, own)) < 2:
         test = own = order   # too few to set any aside
     x, y = windows[own], labels[own].astype(float)
@@ -149,7 +150,7 @@ def _calibrate(net: Network, windows: np.ndarray, labels: np.ndarray) -> None:
     net.slope, net.shift = slope, shift
     secrets = net.probability(windows[labels == 1])
     if len(secrets):
-        net.threshold = max(0.5, float(np.quantile(secrets, 1 - RECALL, method="lower")))
+        net.threshold = float(np.quantile(secrets, 1 - RECALL, method="lower"))
 
 
 def findings(text: str) -> list[tuple[bytes, int]]:
@@ -172,12 +173,28 @@ def train(docs: DataFrame, text_col: str = "text") -> Network | None:
                                               pa.array([label for _, label in found], pa.int32())], ["window", "label"])
 
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"))
-    found = stored(texts.mapInArrow(run, "window binary, label int"), "secrets")
+    held = F.pmod(F.xxhash64("window", F.lit(1)), F.lit(4)) == 0
+    found = stored(texts.mapInArrow(run, "window binary, label int").withColumn("held", held), "secrets")
     rows = []
     for label in (0, 1):   # drawn by hash for each label, so rare secrets are not lost among the others
         rows += (found.where(F.col("label") == label).distinct()
                  .orderBy(F.xxhash64("window"), "window").limit(SAMPLE // 2).collect())
-    return fit(_array([r["window"] for r in rows]), np.array([r["label"] for r in rows], int))
+    net = fit(_array([r["window"] for r in rows]), np.array([r["label"] for r in rows], int),
+              np.array([r["held"] for r in rows], bool))
+    if net is None:
+        return None
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            windows = _array(batch.column("window").to_pylist())
+            yield pa.RecordBatch.from_arrays([pa.array(net.probability(windows), pa.float64())], ["score"])
+
+    # The threshold holds for all secrets that the network has not learned from, not only the drawn ones.
+    scores = found.where("held AND label = 1").select("window").mapInArrow(score, "score double")
+    lowest = scores.agg(F.percentile_approx("score", 1 - RECALL - 1e-4, 10_000)).first()[0]
+    if lowest is not None:
+        net.threshold = lowest * (1 - 1e-9)   # sums may round differently in other batches
+    return net
 
 
 def _scan(texts: list[str | None], net: Network | None) -> list[list[tuple[int, int, int, int]]]:
