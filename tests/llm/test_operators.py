@@ -323,6 +323,12 @@ def test_threshold_finds_secrets_with_low_scores():
     assert net.probability(windows)[0] < 0.5 and net.probability(windows)[0] >= net.threshold
 
 
+def test_keys_without_a_pattern_are_not_learned_as_harmless():
+    # A made-up access token and host.
+    assert secret_scan.findings("use xyz_a8Kd03LmQz7Rt5Wv2Yb9 now") == []
+    assert [label for _, label in secret_scan.findings("see www.some-example12.com/page now")] == [0]
+
+
 def test_split_words():
     words = split_words(pa.array(["a b", None, "", " A\tb ", "b"]), lower=True)
     assert [words.distinct[i].as_py() for i in words.ids] == [b"a", b"b", b"a", b"b", b"b"]

@@ -4,7 +4,7 @@ A candidate is a run of 16 or more letters, digits and key punctuation that
 mixes letters with digits.  The network reads the candidate with its
 surroundings: convolutions over characters, the strongest response of each
 filter, and a logistic output.  It learns from labelled findings: candidates
-that a pattern covers against all others.  Its scores are calibrated on
+that a pattern covers against others that do not look random.  Its scores are calibrated on
 findings it has not seen, and the threshold is the highest that still finds
 the wanted share of them.
 """
@@ -153,14 +153,29 @@ def _calibrate(net: Network, windows: np.ndarray, labels: np.ndarray) -> None:
         net.threshold = float(np.quantile(secrets, 1 - RECALL, method="lower"))
 
 
+def looks_random(candidate: str) -> bool:
+    """Whether 16 or more letters and digits in a row have high entropy and keep changing between kinds of characters."""
+    for part in re.findall(r"[A-Za-z0-9]{16,}", candidate):
+        share = np.unique(list(part), return_counts=True)[1] / len(part)
+        kinds = [(c.isdigit(), c.isupper()) for c in part]
+        changes = sum(a != b for a, b in zip(kinds, kinds[1:])) / (len(part) - 1)
+        if -(share * np.log2(share)).sum() >= 3 and changes >= 0.3:
+            return True
+    return False
+
+
 def findings(text: str) -> list[tuple[bytes, int]]:
-    """Candidates of a text as windows, with label 1 where a pattern covers them."""
+    """Candidates of a text as windows, with label 1 where a pattern covers them.
+
+    Others that look random may be keys of a format without a pattern; they are no examples of harmless text.
+    """
     found, runs = [], list(_RUN.finditer(text))
     known = pattern_spans(text, runs)
     for m in runs:
         if _MIXED.match(m[0]):
             covered = any(a < m.end() and m.start() < b for a, _, b, _ in known)
-            found.append((_windows(text, *m.span())[0], int(covered)))
+            if covered or not looks_random(m[0]):
+                found.append((_windows(text, *m.span())[0], int(covered)))
     return found
 
 
