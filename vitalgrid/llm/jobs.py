@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalgrid.llm import exact_dedup, language_id, near_dedup, ngram_model, packing, quality, secret_scan, sharding, subwords, toxicity
-from vitalgrid.llm.tables import read
+from vitalgrid.llm import (decontamination, exact_dedup, filter_audit, language_id, near_dedup, ngram_model, packing, quality,
+                           secret_scan, sharding, subwords, toxicity)
+from vitalgrid.llm.tables import read, read_stream
 
 
 def quality_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,3 +61,13 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of every document: counts per pattern and the places of all findings."""
     return secret_scan.find_secrets(read(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, how many of its words stand in benchmark items, and in which items."""
+    return decontamination.flag_leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove per source, at every place of every order."""
+    return filter_audit.audit_filters(read_stream(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))

@@ -33,3 +33,12 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 def held_out(id_col: str, folds: int, fold: int) -> Column:
     """True where crc32 of the id's text falls in ``fold``; false for null ids."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == fold, F.lit(False))
+
+
+def read_stream(spark: SparkSession, tables_dir: str, name: str, batches: int = 4) -> DataFrame:
+    """The files of a table as a stream that takes about ``batches`` micro-batches, however large it is."""
+    table = read(spark, tables_dir, name)
+    files = -(-len(table.inputFiles()) // batches) or 1
+    # A stream reads folders only; as a pattern, the name stands for a single file too.
+    return (spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files)
+            .parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]"))
