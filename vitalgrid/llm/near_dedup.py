@@ -84,16 +84,6 @@ def signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n: int
     return holder.reshape(n, size)
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """A shingle set as bytes; beyond 255 members, 32 bits of each hash tell them apart."""
-    return values.astype("<u8" if len(values) < 256 else "<u4").tobytes()
-
-
-def _unpacked(a: bytes, n: int, narrow: bool) -> np.ndarray:
-    values = np.frombuffer(a, "<u8" if len(a) == 8 * n else "<u4")
-    return values.astype(np.uint32) if narrow else values
-
-
 def _sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Per document: id, a hash of the text, ``digest`` of its shingle set (null without words) and bands."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +136,7 @@ def _shingle_sets(docs: DataFrame, nodes: DataFrame, id_col: str, text_col: str)
             spans = [(a, b) for a, b, ok in zip(ends, ends[1:], same) if ok]   # another text may repeat the id
             yield pa.RecordBatch.from_arrays(
                 [part.column("node").filter(pa.array(same)), pa.array([int(b - a) for a, b in spans], pa.int32()),
-                 pa.array([_packed(shingle[a:b]) for a, b in spans], pa.binary()),
+                 pa.array([shingle[a:b].astype("<u8").tobytes() for a, b in spans], pa.binary()),
                  pa.array([b"" if (weight[a:b] == 1).all() else weight[a:b].astype("<u4").tobytes()
                            for a, b in spans], pa.binary())],
                 ["node", "n", "shingles", "weights"])
@@ -183,8 +173,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
         for batch in batches:
             linked = []
             for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()):
-                narrow = min(a["n"], b["n"]) < 256 <= max(a["n"], b["n"])
-                x, y = (_unpacked(s["shingles"], s["n"], narrow) for s in (a, b))
+                x, y = (np.frombuffer(s["shingles"], "<u8") for s in (a, b))
                 p, q = (np.frombuffer(s["weights"], "<u4").astype(float) if s["weights"] else np.ones(s["n"])
                         for s in (a, b))
                 linked.append(probability_jaccard(x, p, y, q) >= similarity - 1e-12)
@@ -224,20 +213,25 @@ def _pairs(met: DataFrame) -> DataFrame:
     return stored(met.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("hub")).distinct(), "near")
 
 
-def _apart(texts: DataFrame, roots: DataFrame, share: int, similarity: float) -> DataFrame:
+def _shared_buckets(texts: DataFrame) -> DataFrame:
+    """The buckets that several texts share: ``bucket``, its number ``band`` and ``node``, one row per text."""
+    spread = texts.select("node", F.posexplode("bands").alias("band", "bucket"))
+    shared = spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
+    return stored(spread.join(shared, "bucket"), "near")
+
+
+def _apart(buckets: DataFrame, texts: DataFrame, roots: DataFrame, share: int, similarity: float) -> DataFrame:
     """Pairs of texts of different classes (``roots``) that share a bucket and may be similar.
 
     One side of the pairs is one text in ``share``.  In each bucket, texts
     outside its largest class meet all others, so a class is never paired with itself there.
     """
-    rooted = texts.join(roots, "node", "left").select(
-        F.coalesce("root", "node").alias("root"), F.struct("node", "n", "peak", "bits").alias("text"), "bands")
-    spread = rooted.select(F.explode("bands").alias("bucket"), "root", "text")
+    spread = buckets.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
     mixed = (spread.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
              .groupBy("bucket").agg(F.count(F.lit(1)).alias("classes"), F.sum("n").alias("size"),
                                     F.max(F.struct("n", "root"))["root"].alias("largest"))
              .where("classes > 1").select("bucket", "largest", F.ceil(F.col("size") / SIDE_BY_SIDE).alias("parts")))
-    members = stored(spread.join(mixed, "bucket"), "near")
+    members = stored(spread.join(mixed, "bucket").join(texts, "node"), "near")
     few = members.where("root != largest").select(
         "bucket", "root", "text", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
     node = F.col("text.node")
@@ -247,18 +241,17 @@ def _apart(texts: DataFrame, roots: DataFrame, share: int, similarity: float) ->
     return _pairs(few.join(many, ["bucket", "part"]).where((F.col("root") != F.col("_root")) & _alike("text", "other", similarity)))
 
 
-def _members(texts: DataFrame, bands: int, roots: DataFrame | None = None) -> DataFrame:
+def _members(buckets: DataFrame, texts: DataFrame, bands: int, roots: DataFrame | None = None) -> DataFrame:
     """One member of each group (``roots``) in every bucket of the first ``bands`` that several groups share."""
-    spread = texts.select("node", F.slice("bands", 1, bands).alias("bands"))
+    spread = buckets.where(F.col("band") < bands)
     spread = spread.withColumn("root", F.col("node")) if roots is None else spread.join(roots, "node", "left")
-    spread = spread.select("node", F.coalesce("root", "node").alias("root"), F.explode("bands").alias("bucket"))
+    spread = spread.select("node", F.coalesce("root", "node").alias("root"), "bucket")
     # The smallest node after flipping the bucket's bits is another one in each bucket; flipping again gives it back.
     one = spread.groupBy("bucket", "root").agg(F.min(F.col("node").bitwiseXOR(F.col("bucket"))).alias("drawn"))
     shared = one.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stored(one.join(shared, "bucket")
                      .select("bucket", F.col("drawn").bitwiseXOR(F.col("bucket")).alias("node"), "size"), "near")
-    meets = members.groupBy("node").agg(F.sum("size").alias("meets")).join(
-        texts.select("node", F.struct("node", "n", "peak", "bits").alias("text")), "node")
+    meets = members.groupBy("node").agg(F.sum("size").alias("meets")).join(texts, "node")
     return members.drop("size").join(meets, "node")
 
 
@@ -302,17 +295,16 @@ def near_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                    .agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("copies"), F.min("bands").alias("bands"),
                         F.min("n").alias("n"), F.min("peak").alias("peak"), F.min("bits").alias("bits"))
                    .withColumn("node", F.monotonically_increasing_id()), "near")
-    where = texts.select("node", "digest", "first.id")
-    sets = roots = None
-    for step in [lambda: _meet(_members(texts, FIRST_BANDS), similarity),
-                 lambda: _meet(_members(texts, BANDS, roots), similarity),
-                 *[lambda share=share: _apart(texts, roots, share, similarity) for share in SHARES]]:
+    buckets = _shared_buckets(texts)
+    meeting = stored(texts.join(buckets.select("node").distinct(), "node", "left_semi"), "near")
+    # Only these texts can have partners; their shingle sets are made once.
+    sets = stored(_shingle_sets(docs, stored(meeting.select("node", "digest", "first.id"), "near"), id_col, text_col), "near")
+    facts = stored(meeting.select("node", F.struct("node", "n", "peak", "bits").alias("text")), "near")
+    roots = None
+    for step in [lambda: _meet(_members(buckets, facts, FIRST_BANDS), similarity),
+                 lambda: _meet(_members(buckets, facts, BANDS, roots), similarity),
+                 *[lambda share=share: _apart(buckets, facts, roots, share, similarity) for share in SHARES]]:
         pairs = step()
-        wanted = pairs.select("node").union(pairs.select("hub")).distinct()
-        if sets is not None:
-            wanted = wanted.join(sets, "node", "left_anti")
-        more = stored(_shingle_sets(docs, where.join(wanted, "node", "left_semi"), id_col, text_col), "near")
-        sets = more if sets is None else sets.unionByName(more)
         links = stored(_verified(pairs, sets, similarity).where("linked").select("node", "hub"), "near")
         if roots is None or not links.isEmpty():
             roots = components(links if roots is None else links.unionByName(roots.withColumnRenamed("root", "hub")))
@@ -335,7 +327,7 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     it; drop exact copies first to avoid them.
     """
     classes = stored(near_classes(docs, id_col, text_col, similarity), "near")
-    key = [F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash")]
-    gone = classes.where("NOT kept").select(*key).subtract(classes.where("kept").select(*key))
-    return docs.join(gone, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text_col)) == F.col("_hash")),
+    key = [classes[id_col], classes["text_hash"]]
+    gone = classes.where("NOT kept").select(*key).subtract(classes.where("kept").select(*key)).toDF("gone_id", "gone_hash")
+    return docs.join(gone, docs[id_col].eqNullSafe(gone["gone_id"]) & (F.xxhash64(docs[text_col]) == gone["gone_hash"]),
                      "left_anti")

@@ -274,7 +274,10 @@ def _without(text: str | None, spans: list[tuple[int, int, int, int]]) -> str |
 
 
 def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Replace every secret in the texts by ``[SECRET]``; rows and other columns stay as they are."""
+    """Replace every secret in the texts by ``[SECRET]``; rows and other columns stay as they are.
+
+    Null and empty texts stay what they are, and so does an empty table.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(train(docs, text_col))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,8 +83,9 @@ def _sampled(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, lab
              .groupBy(F.col(id_col).alias("_id")).agg(F.max(F.col(label_col).cast("int")).alias("label")))
     step = max(1, -(-known.count() // SAMPLE))
     some = known.where(F.pmod(F.xxhash64("_id"), F.lit(step)) == 0)
-    return (docs.join(F.broadcast(some), F.col(id_col) == F.col("_id"))   # about SAMPLE rows of two numbers
-            .select("label", F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("text"))
+    return (texts.join(F.broadcast(some), F.col("_doc") == F.col("_id"))   # about SAMPLE rows of two numbers
+            .select("label", "text")
             .mapInArrow(run, "label int, features binary, swapped binary").collect())
 
 
@@ -128,19 +130,14 @@ def fit(rows: list[tuple[int, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, flo
     return w, bias + np.log(MISS_COST * share / (1 - share))
 
 
-def _scored(docs: DataFrame, model: tuple[np.ndarray, float], text_col: str) -> DataFrame:
-    """``docs`` with a column ``_score``."""
-    shared = docs.sparkSession.sparkContext.broadcast((model[0].astype(np.float32), float(model[1])))
+def _scores(texts: pa.Array, weights: np.ndarray, bias: float) -> np.ndarray:
+    text, bucket, _ = _present(texts)
+    total = np.bincount(text, weights[bucket], len(texts)) + bias
+    return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, bias = shared.value
-        for part in slices(batches, text_col):
-            text, bucket, _ = _present(part.column(text_col))
-            total = np.bincount(text, weights[bucket], part.num_rows) + bias
-            yield part.append_column("_score", pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30)))))
 
-    schema = docs.schema
-    return docs.mapInArrow(run, type(schema)(schema.fields[:]).add("_score", "double"))
+def _shared(docs: DataFrame, model: tuple[np.ndarray, float]) -> Broadcast:
+    return docs.sparkSession.sparkContext.broadcast((model[0].astype(np.float32), float(model[1])))
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -157,16 +154,34 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 4, fold: int
     Returns ``id_col``, ``held_out``, ``score`` and ``predicted`` (1 from
     THRESHOLD on).  A null text is scored as an empty one.  A document with
     several labels counts as toxic if one says so; without labels of both
-    kinds all texts get one score.
+    kinds all texts get one score.  Repeated rows each get theirs, and an
+    empty table gives no rows.
     """
     model = train(docs, labels.where(~held_out(id_col, folds, fold)), id_col, text_col, label_col)
-    rows = docs.select(F.col(id_col), held_out(id_col, folds, fold).alias("held_out"), F.col(text_col).alias("text"))
-    return _scored(rows, model, "text").select(
-        id_col, "held_out", F.col("_score").alias("score"), (F.col("_score") >= THRESHOLD).cast("int").alias("predicted"))
+    shared = _shared(docs, model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            yield pa.RecordBatch.from_arrays([part.column("id"), part.column("held_out"),
+                                              pa.array(_scores(part.column("text"), *shared.value))], ["id", "held_out", "score"])
+
+    rows = docs.select(F.col(id_col).alias("id"), held_out(id_col, folds, fold).alias("held_out"), F.col(text_col).alias("text"))
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(run, f"id {kind}, held_out boolean, score double").select(
+        F.col("id").alias(id_col), "held_out", "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                label_col: str = "toxic", threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score below ``threshold``, with their own columns."""
-    model = train(docs, labels, id_col, text_col, label_col)
-    return _scored(docs, model, text_col).where(F.col("_score") < threshold).drop("_score")
+    """The documents that score below ``threshold``, with all their columns, whatever those are called.
+
+    A null text is scored as an empty one; rows that repeat each other stay or
+    go together.  An empty table stays empty.
+    """
+    shared = _shared(docs, train(docs, labels, id_col, text_col, label_col))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, text_col):
+            yield part.filter(pa.array(_scores(part.column(text_col), *shared.value) < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
