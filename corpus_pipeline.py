@@ -3,6 +3,10 @@
 Each stage takes the documents that its predecessor kept and returns those it
 keeps; the last one returns the packed pieces.  Between stages the documents
 are written to shared storage, so a stage never runs again for a later one.
+
+Documents may have any further columns; every stage but the last passes them
+on.  Null texts count as empty ones and go through all stages; an empty table
+gives no pieces.
 """
 
 from __future__ import annotations
