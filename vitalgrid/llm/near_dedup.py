@@ -40,6 +40,7 @@ BIT_WORDS = BANDS * ROWS // 64
 FIRST_BANDS = 6        # enough to find most members of a large group
 SURE = 4.5             # standard deviations by which register bits may differ more than expected
 SHARES = [64, 8, 1]    # one text in so many meets all texts of other classes; at last every text does
+AT_ONCE = 1 << 17      # arrivals that are drawn together
 SIDE_BY_SIDE = 1_000   # texts of a bucket that one task compares with the others
 
 
@@ -70,17 +71,25 @@ def signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n: int
     holder = np.zeros(n * size, np.uint64)
     seed = mix(shingle)
     time = np.zeros(len(text))
-    rate = weight.astype(np.float64)
+    rate = -1 / weight
+    done = 0
     while len(text):
-        seed = mix(seed)
-        time = time - np.log(((seed >> np.uint64(11)).astype(np.float64) + 1) / 2.0**53) / rate
-        register = text * size + (mix(seed ^ np.uint64(0xA5A5A5A5)) % np.uint64(size)).astype(np.int64)
-        sooner = np.flatnonzero(time < earliest[register])
-        np.minimum.at(earliest, register[sooner], time[sooner])
-        won = sooner[earliest[register[sooner]] == time[sooner]]
-        holder[register[won]] = shingle[won] + np.uint64(1)
+        # Short texts need many arrivals of each shingle; the fewer are left, the more are drawn together.
+        more = max(1, min(AT_ONCE // len(text), size))
+        draw = mix(seed[:, None] + np.arange(done, done + more, dtype=np.uint64))
+        times = np.log(((draw >> np.uint64(11)).astype(np.float64) + 1) / 2.0**53) * rate[:, None]
+        times[:, 0] += time
+        times = np.cumsum(times, axis=1)
+        time = times[:, -1]
+        register = ((mix(draw) >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).astype(np.int64) + (text * size)[:, None]
+        sooner = np.flatnonzero(times < earliest[register])
+        place, arrival = register.ravel()[sooner], times.ravel()[sooner]
+        np.minimum.at(earliest, place, arrival)
+        won = earliest[place] == arrival
+        holder[place[won]] = shingle[sooner[won] // more] + np.uint64(1)
         going = np.flatnonzero(time < earliest.reshape(n, size).max(axis=1)[text])
         text, shingle, rate, seed, time = text[going], shingle[going], rate[going], seed[going], time[going]
+        done += more
     return holder.reshape(n, size)
 
 
