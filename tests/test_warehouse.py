@@ -11,6 +11,7 @@ from tests.duck import assert_matches, run
 from vitalgrid import jobs
 from vitalgrid.operators import dimensions as D
 from vitalgrid.operators import facts as FX
+from vitalgrid.plans import live
 from vitalgrid.plans import warehouse as WH
 from vitalgrid.plans import warehouse_sql as S
 from vitalgrid.schemas import STAGING_COLUMNS
@@ -83,8 +84,9 @@ def test_append_batches_keep_ids(spark, sf001):
     early = F.col("YearStart").isin(["2015", "2016", "2017", "2018", "2019"])
     b1, b2 = staged.where(early), staged.where(~early | F.col("YearStart").isNull())
     root = new_run_dir(spark, "test_append")
-    _, members = WH.append_batches(spark, [b1, b2, b2], root, at=AT)
-    rows = members.collect()
+    for name, batch in (("1", b1), ("2", b2), ("3", b2)):
+        state = live.add_load(spark, root, name, batch, at=AT)
+    rows = live.member_history(spark, state).collect()
     by_dim: dict[str, list] = {}
     for r in rows:
         by_dim.setdefault(r.dimension, []).append(r)

@@ -17,7 +17,7 @@ from .plans import integration as I
 from .plans import reports as R
 from .plans import warehouse as WH
 from .session import new_run_dir
-from .sources.tables import read_table, table_path
+from .sources.tables import read_table, read_table_stream, stream_path
 
 
 def _staging(spark: SparkSession, tables_dir: str, with_position: bool = False) -> DataFrame:
@@ -483,7 +483,7 @@ def bridge_refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     from .streaming.bridge_stream import bridge_refresh_stream as refresh
     run = new_run_dir(spark, "bridge_refresh_stream")
     biz = I.read_business(spark, tables_dir)
-    refresh(spark, biz.profiles, table_path(tables_dir, "cust_address"), table_path(tables_dir, "employer_account"),
+    refresh(spark, biz.profiles, stream_path(tables_dir, "cust_address"), stream_path(tables_dir, "employer_account"),
             f"{run}/bridge", f"{run}/checkpoint", biz.addresses.schema, biz.accounts.schema)
     return spark.read.parquet(f"{run}/bridge").select(*B.BRIDGE_COLUMNS)
 
@@ -496,3 +496,43 @@ def load_defaulted(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "load_defaulted")
     fact.write.partitionBy("YearStart").parquet(out)
     return spark.read.parquet(out).select(*fact.columns)
+
+
+def account_current_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per employer account from the account extracts; resumable by checkpoint."""
+    from .streaming.keyed import current_accounts
+    return current_accounts(read_table_stream(spark, tables_dir, "employer_account"),
+                            new_run_dir(spark, "account_current_stream"))
+
+
+def billing_match_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billing relations with their employer accounts, or still waiting for them; resumable by checkpoint."""
+    from .streaming.keyed import match_billing
+    return match_billing(read_table_stream(spark, tables_dir, "billing_feed"),
+                         read_table_stream(spark, tables_dir, "employer_account"),
+                         new_run_dir(spark, "billing_match_stream"))
+
+
+# --- History and coverage --------------------------------------------------------------------
+
+def customer_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's state of residence over time, one row per stay."""
+    from .plans import history as H
+    return H.customer_state_history(read_table(spark, tables_dir, "cust_address"))
+
+
+def fact_year_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken runs of years with facts, per location and topic, and the gaps before them."""
+    from .plans import history as H
+    return H.fact_year_coverage(WH.ensure_warehouse(spark, tables_dir))
+
+
+def state_national_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each state's indicators lie above or below the national ones, per topic."""
+    return R.state_national_benchmark(WH.ensure_warehouse(spark, tables_dir))
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names that would break the dimensions' unique keys if the natural dimensions were inserted as they are."""
+    from .plans import history as H
+    return H.unique_key_clashes(natural_dimensions(spark, tables_dir))

@@ -383,3 +383,29 @@ def stratum_breakdown_rounded(wh: Warehouse, state: str = "CA", year: int = 2023
             .orderBy(F.desc_nulls_last("_exact"), "QuestionText", "StratificationValue")
             .select("QuestionText", "StratificationValue", _round_mean("su", "n_vals").alias("AvgVal"),
                     F.col("N").cast("long")))
+
+
+def state_national_benchmark(wh: Warehouse, nation: str = "US", left_out: str = "Number") -> DataFrame:
+    """How far each location's indicators lie above or below the national ones, per topic.
+
+    A measure is one question, value type, stratum and start year; a missing
+    value type or stratum is a value of its own.  Each measure gives one ratio
+    of the location's mean to the national one, and ``relative_level`` is the
+    plain mean of the ratios.  Counts (``left_out``) are no measures, as they
+    grow with the population.
+    """
+    measure = ["TopicID", "QuestionID", "DataValueTypeID", "StratificationID", "YearStart"]
+    counts = broadcast_if_small(wh.value_types.where(name_key("TypeName") == left_out.lower()).select("DataValueTypeID"))
+    levels = (wh.fact.where(F.col("DataValue").isNotNull()).join(counts, "DataValueTypeID", "left_anti")
+              .groupBy("LocationID", *measure).agg(F.avg(F.col("DataValue").cast("double")).alias("level")))
+    places = broadcast_if_small(wh.locations.select("LocationID", "LocationAbbr", F.col("LocationDesc").alias("StateName")))
+    placed = levels.join(places, "LocationID")
+    national = name_key("LocationAbbr") == nation.lower()
+    # One national level a measure: both sides meet in one aggregate, without a join on keys that may be NULL.
+    by_measure = Window.partitionBy(*measure)
+    ratios = (placed.withColumn("_nation", F.max(F.when(national, F.col("level"))).over(by_measure))
+              .where(~national & (F.col("_nation") != 0)))
+    return (ratios.groupBy("LocationAbbr", "StateName", "TopicID")
+            .agg(F.count(F.lit(1)).alias("measures"), F.avg(F.col("level") / F.col("_nation")).alias("relative_level"))
+            .join(broadcast_if_small(wh.topics.select("TopicID", "TopicName")), "TopicID")
+            .select("LocationAbbr", "StateName", "TopicName", "measures", "relative_level"))

@@ -6,9 +6,7 @@ also cuts the plan lineage), then the fact partitioned by ``YearStart`` and the
 rejects.  The warehouse pointer moves to the new version only when all tables
 are written, so a failed run leaves the previous warehouse in place.
 
-``append_batch`` loads a further staging batch onto an existing version:
-only unseen natural keys are added, existing ids never change, and facts are
-appended.
+``live`` adds further staging batches to a warehouse without a full refresh.
 """
 
 from __future__ import annotations
@@ -24,7 +22,6 @@ from pyspark.sql import functions as F
 from ..functions.text import is_present, name_key
 from ..operators import dimensions as D
 from ..operators import facts as FX
-from ..operators.keys import broadcast_if_small, max_id
 from ..session import store_root
 from ..sources.store import _read_text_file, _write_text_file, path_exists
 from ..sources.tables import POSITION, ensure_position, read_table
@@ -223,76 +220,3 @@ def warehouse_counts(wh: Warehouse, staging: DataFrame) -> DataFrame:
         one = df.agg(F.count(F.lit(1)).cast("long").alias(name))
         out = one if out is None else out.crossJoin(one)
     return out
-
-
-def append_batches(spark: SparkSession, batches: list[DataFrame], root: str,
-                   at: dt.datetime | None = None) -> tuple[Warehouse, DataFrame]:
-    """Load staging batches one after another into insert-only dimensions.
-
-    Returns the final warehouse and, per dimension member, the batch that
-    first brought it.  Every batch writes its dimensions as a new version
-    (parents first) and appends its facts with ids after the current maximum.
-    """
-    at = at or utc_now()
-    atc = at_column(at)
-    first_seen: dict[str, DataFrame] = {}
-    dims: dict[str, DataFrame] | None = None
-    fact_dir = f"{root}/fact"
-    vdir = None
-    for i, batch in enumerate(batches, start=1):
-        vdir = f"{root}/batch-{i:04d}-{uuid.uuid4().hex[:8]}"
-        staged = ensure_position(batch)
-        new_dims = build_dimensions(staged, atc, existing=dims, save=_version_saver(spark, vdir))
-        offset = max_id(spark.read.parquet(fact_dir), "ObservationID") \
-            if path_exists(spark, fact_dir) else 0
-        classified = FX.classify(staged, new_dims)
-        write_fact(FX.fact_rows(classified, atc, POSITION, id_offset=offset), fact_dir, "append")
-        for name, df in new_dims.items():
-            tagged = df.select("*", F.lit(i).alias("first_batch"))
-            if name in first_seen:
-                idc = _id_col(name)
-                tagged = tagged.join(first_seen[name].select(idc), idc, "left_anti")
-                first_seen[name] = first_seen[name].unionByName(tagged)
-            else:
-                first_seen[name] = tagged
-        dims = new_dims
-        _write_text_file(spark, f"{root}/_CURRENT", vdir.rsplit("/", 1)[1])
-    assert dims is not None and vdir is not None
-    wh = Warehouse(fact=spark.read.parquet(fact_dir).select(*FX.FACT_COLUMNS), path=vdir, **dims)
-    return wh, dimension_members_by_batch(first_seen)
-
-
-def _id_col(name: str) -> str:
-    return {"topics": "TopicID", "locations": "LocationID", "value_types": "DataValueTypeID",
-            "questions": "QuestionID", "categories": "StratifCategoryID",
-            "strata": "StratificationID"}[name]
-
-
-def dimension_members_by_batch(first_seen: dict[str, DataFrame]) -> DataFrame:
-    cats = first_seen["categories"].select("StratifCategoryID", "CategoryName")
-    parts = [
-        first_seen["topics"].select(F.lit("topic").alias("dimension"),
-                                    F.col("TopicName").alias("natural_key"),
-                                    F.col("TopicID").alias("id"), "first_batch"),
-        first_seen["questions"].select(F.lit("question").alias("dimension"),
-                                       F.col("QuestionText").alias("natural_key"),
-                                       F.col("QuestionID").alias("id"), "first_batch"),
-        first_seen["locations"].select(F.lit("location").alias("dimension"),
-                                       F.col("LocationAbbr").alias("natural_key"),
-                                       F.col("LocationID").alias("id"), "first_batch"),
-        first_seen["value_types"].select(F.lit("value_type").alias("dimension"),
-                                         F.col("TypeName").alias("natural_key"),
-                                         F.col("DataValueTypeID").alias("id"), "first_batch"),
-        first_seen["categories"].select(F.lit("category").alias("dimension"),
-                                        F.col("CategoryName").alias("natural_key"),
-                                        F.col("StratifCategoryID").alias("id"), "first_batch"),
-        first_seen["strata"].join(F.broadcast(cats), "StratifCategoryID").select(
-            F.lit("stratum").alias("dimension"),
-            F.concat_ws("|", "CategoryName", "StratificationValue").alias("natural_key"),
-            F.col("StratificationID").alias("id"), "first_batch"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("dimension", "natural_key", F.col("id").cast("int"),
-                      F.col("first_batch").cast("int"))

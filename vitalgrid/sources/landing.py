@@ -20,14 +20,37 @@ PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 INTEGER = r"^[+-]?[0-9]+$"
 
 
-def read_extract_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Read a comma-separated, quoted extract with a header, all fields as text."""
+def read_extract_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """Read a comma-separated, quoted extract with a header, all fields as text.
+
+    Values may hold line breaks, so a file is read by one task; spread a large
+    extract over several files.  ``multiline=False`` splits files, but only
+    for extracts without such values.
+    """
     return (spark.read.schema(STAGING_TEXT_SCHEMA)
-            .option("header", True).option("quote", '"').option("escape", '"')
+            .option("header", True).option("quote", '"').option("escape", '"').option("lineSep", "\n")
             .option("multiLine", multiline).option("mode", "PERMISSIVE")
             .csv(path))
 
 
+def write_extract_csv(df: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
+    """Write an extract as CSV files that ``read_extract_csv`` reads back without a change.
+
+    Each file has a header.  NULL and '' are both written as nothing.
+    """
+    (df.write.option("header", True).option("quote", '"').option("escape", '"').option("lineSep", "\n")
+     .option("nullValue", "").option("emptyValue", "").option("maxRecordsPerFile", rows_per_file)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
+def land_csv(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Land CSV files as the text staging table at ``out``/staging; the row count goes to ``out``/report."""
+    land_text(read_extract_csv(spark, path)).write.parquet(f"{out}/staging")
+    landed = spark.read.parquet(f"{out}/staging")
+    landed.agg(F.count(F.lit(1)).alias("landed_rows")).write.parquet(f"{out}/report")
+    return landed
+
+
 def read_csv_inferred(spark: SparkSession, path: str, na_values: list[str] | None = None) -> DataFrame:
     """Names from the header, types inferred from all values but missing ones.
 

@@ -54,6 +54,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     return add_file_position(scan) if with_position else scan
 
 
+def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
+                      files_per_batch: int | None = None) -> DataFrame:
+    """The files of a table as a stream, with the schema that the table has now."""
+    reader = spark.readStream.schema(spark.read.parquet(table_path(tables_dir, name)).schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(stream_path(tables_dir, name))
+
+
+def stream_path(tables_dir: str, name: str) -> str:
+    """The table's path for a stream, which accepts a single file only as a match of a pattern."""
+    return f"{table_path(tables_dir, name)[:-1]}[t]"
+
+
 def add_file_position(df: DataFrame, out: str = POSITION) -> DataFrame:
     """Add the 1-based row position in file order to a Parquet scan."""
     data_cols = df.columns
