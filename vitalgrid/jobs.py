@@ -9,6 +9,9 @@ building them first when no stored version exists for the current inputs.
 
 from __future__ import annotations
 
+import datetime as dt
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -423,7 +426,6 @@ def check_type_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def business_tables_load_checked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the business tables parents first; write accepted and rejected rows; report."""
-    import itertools
     from .operators import constraints as K
     from .schemas import BUSINESS_LOAD_ORDER, BUSINESS_SPECS
     root = new_run_dir(spark, "business_tables_load_checked")
@@ -465,7 +467,6 @@ def bridge_growth_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bridge_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert short-key pairs twice (t1 < t2); each run writes a snapshot and switches to it."""
-    import datetime as dt
     from .sources.store import read_current, write_snapshot
     biz = I.read_business(spark, tables_dir)
     pairs = B.upsert_pairs(biz.profiles, biz.addresses, biz.accounts)
@@ -536,3 +537,57 @@ def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names that would break the dimensions' unique keys if the natural dimensions were inserted as they are."""
     from .plans import history as H
     return H.unique_key_clashes(natural_dimensions(spark, tables_dir))
+
+
+# --- Risk of single entities -----------------------------------------------------------------
+
+def billing_account_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per billing account: the employer accounts it bills and their pooled health risk."""
+    from .plans import risk
+    from .schemas import ACCOUNT_KEY, BILLING_ACCOUNT
+    billing, feed = (read_table(spark, tables_dir, t).select(*ACCOUNT_KEY, *BILLING_ACCOUNT) for t in ("account_billing", "billing_feed"))
+    wh, bridge, _ = _model(spark, tables_dir)
+    return risk.billing_account_risk(wh, bridge, billing.unionByName(feed))
+
+
+def customer_matched_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's health risk from the indicators of their own sex and age group."""
+    from .plans import risk
+    wh, bridge, biz = _model(spark, tables_dir)
+    return risk.customer_matched_risk(wh, bridge, biz.profiles)
+
+
+def account_expected_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The premium to expect of each employer account from its size and its state's health."""
+    from .plans import risk
+    return risk.account_expected_premium(WH.ensure_warehouse(spark, tables_dir), account_current_stream(spark, tables_dir))
+
+
+def stratum_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where population groups differ most in an indicator, and whether confidence limits bear it out."""
+    from .plans import risk
+    return risk.stratum_gaps(WH.ensure_warehouse(spark, tables_dir))
+
+
+# --- Customers as people ---------------------------------------------------------------------
+
+def customer_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer key with the person it belongs to."""
+    from .plans import customers
+    out = new_run_dir(spark, "customer_identities")
+    steps = itertools.count()
+
+    def save(df: DataFrame) -> DataFrame:
+        path = f"{out}/{next(steps)}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    return customers.customer_identities(read_table(spark, tables_dir, "cust_profile"), save)
+
+
+def customer_purge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove customers who left before 2020 from a copy of the stored tables and the bridge."""
+    from .plans import customers
+    biz = I.read_business(spark, tables_dir)
+    tables = {"cust_profile": biz.profiles, "cust_address": biz.addresses, "bridge": I.ensure_bridge(spark, tables_dir)}
+    return customers.purge_customers(new_run_dir(spark, "customer_purge"), tables, biz.accounts, dt.date(2020, 1, 1))

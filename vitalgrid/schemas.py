@@ -40,8 +40,8 @@ CUSTOMER_KEY = ["CustLastName", "CustFirstName", "CustMiddleInitial", "CustSuffi
 ACCOUNT_KEY = ["AccountName", "LocationAddress1", "LocationCity", "LocationState",
                "LocationZip", "CompanyCode"]
 ADDRESS_KEY = CUSTOMER_KEY + ["CustAddress1", "AnnualStartDate"]
-BILLING_KEY = ACCOUNT_KEY + ["BAccName", "BillingAddress1", "BillingCity", "BillingState",
-                             "BillingZip", "RelationshipType", "StartDate"]
+BILLING_ACCOUNT = ["BAccName", "BillingAddress1", "BillingCity", "BillingState", "BillingZip"]
+BILLING_KEY = ACCOUNT_KEY + BILLING_ACCOUNT + ["RelationshipType", "StartDate"]
 
 
 @dataclass(frozen=True)
@@ -122,3 +122,8 @@ BUSINESS_LOAD_ORDER = ["company_code", "cust_profile", "employer_account", "cust
                        "account_billing"]
 
 BUSINESS_TABLES = list(BUSINESS_LOAD_ORDER)
+
+# Roles of contracting parties, and what a delivery without a column means.
+CONTRACTING_ROLES = T.StructType([T.StructField("RoleType", T.StringType()), T.StructField("DescriptionText", T.StringType()),
+                                  T.StructField("IsBeneficiary", T.BooleanType())])
+CONTRACTING_ROLE_DEFAULTS = {"IsBeneficiary": False}

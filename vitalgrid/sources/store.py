@@ -105,3 +105,18 @@ def table_append(df: DataFrame, table_dir: str, schema: StructType,
         else:
             cols.append(F.lit(defaults.get(f.name)).cast(f.dataType).alias(f.name))
     df.select(*cols).write.mode("append").parquet(table_dir)
+
+
+def append_new(df: DataFrame, table_dir: str, schema: StructType, key: str,
+               defaults: dict[str, object] | None = None) -> DataFrame:
+    """Append the rows whose ``key`` the table lacks, one for each; returns the table.
+
+    Keys compare exactly, and rows without one are left out.  Columns land as
+    in ``table_append``.  A table that does not exist yet is created.
+    """
+    spark = df.sparkSession
+    new = df.where(F.col(key).isNotNull()).dropDuplicates([key])
+    if path_exists(spark, table_dir):
+        new = new.join(spark.read.schema(schema).parquet(table_dir).select(key), key, "left_anti")
+    table_append(new, table_dir, schema, defaults)
+    return spark.read.schema(schema).parquet(table_dir)

@@ -14,12 +14,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..schemas import ACCOUNT_KEY
+from ..schemas import ACCOUNT_KEY, BILLING_ACCOUNT
 from ..sources.store import read_current, write_snapshot
 
 # What decides between two rows of an account, most important first; NULL is lowest.
 NEWEST = ["source_file", "arrived_at", "NumberOfEmployees", "AnnualizedPremium", "TotalPolicyCount", "ActivityStatus"]
-BILLING = ["BAccName", "BillingAddress1", "BillingCity", "BillingState", "BillingZip", "RelationshipType", "StartDate"]
+BILLING = [*BILLING_ACCOUNT, "RelationshipType", "StartDate"]
 
 
 def fold_stream(rows: DataFrame, keys: list[str], value: Column, folder: str, name: str = "value") -> DataFrame:
