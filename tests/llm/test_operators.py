@@ -180,6 +180,21 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sum(len(v) > 1 for v in places.values()) <= 8
 
 
+def test_propagation_decides_which_copies_share_a_shard(spark):
+    """With documents that have no copies to even out the sizes, no group has to be cut."""
+    texts = [prose(i // 4, 5) for i in range(400)] + [prose(1000 + i, 5) for i in range(603)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cut = {}
+    for propagate in (True, False):
+        places, sizes = collections.defaultdict(set), collections.Counter()
+        for r in sharding.assign_shards(docs, 5, propagate=propagate).collect():
+            places[texts[r.doc_id]].add(r.shard)
+            sizes[r.shard] += 1
+        assert sorted(sizes.values()) == [200, 200, 201, 201, 201]
+        cut[propagate] = sum(len(v) > 1 for v in places.values())
+    assert cut[True] <= 2 and cut[False] > 80
+
+
 def test_language_model_by_brute_force(spark, docs, texts):
     found = ngram_model.score_texts(docs).collect()
     held = {r.doc_id for r in found if r.held_out}
