@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from vitalgrid.llm.tables import stored
 from vitalgrid.llm.words import hash_words, mix, runs, slices, split_words
+from vitalgrid.operators.components import components
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -264,29 +265,6 @@ def _members(buckets: DataFrame, texts: DataFrame, bands: int, roots: DataFrame
     return members.drop("size").join(meets, "node")
 
 
-def components(links: DataFrame) -> DataFrame:
-    """Connected components of links (``node``, ``hub``): every linked node with its smallest one, ``root``.
-
-    Alternates two steps until nothing changes: neighbours above a node link
-    to its smallest neighbour, then those below it do.  Paths halve each time.
-    """
-    edges = links.select(F.greatest("node", "hub").alias("u"), F.least("node", "hub").alias("v")).distinct()
-    state = None
-    while True:
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        above = (both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-                 .where("u != v").distinct())
-        above = stored(above, "near")
-        least = above.groupBy("u").agg(F.min("v").alias("m"))
-        below = above.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = stored(below.unionByName(least.select("u", F.col("m").alias("v"))).distinct(), "near")
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
-        state = now
-
-
 def near_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: its class of near copies and whether it is the one that stays.
@@ -316,7 +294,8 @@ def near_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         pairs = step()
         links = stored(_verified(pairs, sets, similarity).where("linked").select("node", "hub"), "near")
         if roots is None or not links.isEmpty():
-            roots = components(links if roots is None else links.unionByName(roots.withColumnRenamed("root", "hub")))
+            roots = components(links if roots is None else links.unionByName(roots.withColumnRenamed("root", "hub")),
+                               lambda df: stored(df, "near"))
     rooted = texts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     rooted = stored(rooted.select("digest", "root", "first", "copies"), "near")
     classes = rooted.groupBy("root").agg(F.min("first").alias("first"), F.sum("copies").alias("class_size"))
