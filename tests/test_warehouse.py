@@ -173,3 +173,9 @@ def test_lenient_load_row_count_follows_its_rules(spark, odd):
     assert fact.count() == expected
     assert fact.select("ObservationID").distinct().count() == expected
     assert fact.where("TopicID IS NULL OR QuestionID IS NULL OR LocationID IS NULL").count() == 0
+
+
+def test_member_keys_are_made_from_distinct_values(spark, sf001):
+    """Names are expanded and keyed once for each distinct tuple, not for each row of the extract."""
+    plan = D.candidate_rows(read_table(spark, sf001, "health_indicators"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan.split("Generate", 1)[1]
