@@ -179,3 +179,13 @@ def test_member_keys_are_made_from_distinct_values(spark, sf001):
     """Names are expanded and keyed once for each distinct tuple, not for each row of the extract."""
     plan = D.candidate_rows(read_table(spark, sf001, "health_indicators"))._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" in plan.split("Generate", 1)[1]
+
+
+def test_judging_rows_looks_up_only_what_the_rules_need(spark, sf001):
+    wh = WH.ensure_warehouse(spark, sf001)
+    staged = read_table(spark, sf001, "health_indicators", with_position=True)
+    short, full = (FX.classify(staged, wh.dims(), optional=o) for o in (False, True))
+    plan = FX.reject_rows(short)._jdf.queryExecution().optimizedPlan().toString()
+    assert "_vnk" not in plan and "_s1nk" not in plan and "lambda" not in plan
+    columns = ["_pos", "_reason", "_failures"]
+    assert short.select(columns).exceptAll(full.select(columns)).count() == 0
