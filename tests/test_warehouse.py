@@ -189,3 +189,19 @@ def test_judging_rows_looks_up_only_what_the_rules_need(spark, sf001):
     assert "_vnk" not in plan and "_s1nk" not in plan and "lambda" not in plan
     columns = ["_pos", "_reason", "_failures"]
     assert short.select(columns).exceptAll(full.select(columns)).count() == 0
+
+
+def test_facts_are_computed_once_when_written(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def year(i):
+        seen.add(1)
+        return 2015 + i % 3
+
+    facts = spark.range(0, 300, 1, 4).select(
+        F.col("id").alias("ObservationID"), F.udf(year, "int")("id").alias("YearStart"),
+        (F.col("id") % 5).cast("int").alias("LocationID"), F.lit(1).alias("TopicID"))
+    WH.write_fact(facts, f"{scratch}/fact")
+    assert seen.value == 300
+    stored = spark.read.parquet(f"{scratch}/fact")
+    assert stored.count() == 300 and stored.select("YearStart").distinct().count() == 3

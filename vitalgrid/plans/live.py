@@ -103,10 +103,9 @@ def add_load(spark: SparkSession, root: str, name: str, staging: DataFrame,
     staged = ensure_position(staging)
     dims = build_dimensions(staged.drop(POSITION), atc, existing=live.dimensions(spark), save=save)
     save("carried", carried_members(spark.read.parquet(f"{root}/{folder}/candidates"), dims))
-    classified = save("classified", FX.classify(staged, dims))
     offset = max_id(live.facts(spark), "ObservationID")
-    write_fact(FX.fact_rows(classified, atc, POSITION, id_offset=offset), f"{root}/{folder}/fact")
-    save("rejects", FX.reject_rows(classified))
+    write_fact(FX.fact_rows(FX.classify(staged, dims), atc, POSITION, id_offset=offset), f"{root}/{folder}/fact")
+    save("rejects", FX.reject_rows(FX.classify(staged, dims, optional=False)))
     if business is not None:
         pairs = B.bridge_pairs(*business)
         save("bridge", B.insert_pairs(live.bridge(spark), pairs, atc).select(*B.BRIDGE_COLUMNS))
