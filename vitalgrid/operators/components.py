@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def components(links: DataFrame, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def components(links: DataFrame, save: Callable[[DataFrame], DataFrame] = lambda df: df.checkpoint()) -> DataFrame:
     """Each linked ``node`` with the smallest one that it is connected to, ``root``; roots have no row.
 
     ``links`` has two columns of ids, different in each row.  Each round links
     all neighbours of a node to the smallest one, first those above the node,
     then those below it; long chains shrink by a factor each time.  ``save``
-    stores a table and returns it as read back.
+    stores a table and returns it as read back, by default in the checkpoint folder.
     """
     x, y = links.columns
     edges = links.select(F.greatest(x, y).alias("u"), F.least(x, y).alias("v"))
