@@ -154,3 +154,18 @@ def test_key_domain_profile_columns(spark, sf001):
     first = run(sf001, "SELECT Topic FROM health_indicators WHERE Topic IS NOT NULL "
                        "ORDER BY file_row_number LIMIT 1", with_positions=True)[0][0][0]
     assert {r.column_name: r.samples for r in out}["Topic"][0] == first
+
+
+def test_only_rows_with_a_repeated_hash_are_compared(spark):
+    rows = [("a", None), (None, "a"), ("a", None), ("b", "c"), ("b", "c "), (None, None), (None, None), ("", None)]
+    df = spark.createDataFrame(rows + [(str(i), "x") for i in range(500)], "a string, b string")
+    saved = []
+
+    def save(hashes):
+        saved.append(hashes.localCheckpoint())
+        return saved[-1].limit(10)   # known to be small
+
+    kept = C.dedupe_rows(df, save)
+    assert saved[0].count() == 2
+    assert sorted(kept.collect(), key=str) == sorted(df.distinct().collect(), key=str)
+    assert kept.count() == 506

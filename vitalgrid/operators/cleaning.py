@@ -1,23 +1,39 @@
 """Extract-side cleaning: deduplicate, strip, parse numbers, stamp the batch.
 
 Duplicates are removed before stripping, so rows that differ only in padding
-both survive (and become equal).  The whole pipeline is one shuffle (the
-duplicate removal, with map-side pre-aggregation); everything else is a
-projection inside the same code-generated stage.
+both survive (and become equal).  Only hashes of the rows are shuffled, and the
+few rows whose hash repeats; everything else is a projection of the scan.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import parse_decimal_text, parse_whole_number, strip_ws
 from ..schemas import STAGING_COLUMNS
+from .keys import BROADCAST_MAX_BYTES, plan_size_bytes
+
 
+def dedupe_rows(df: DataFrame, save: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Drop rows equal in every column (NULL equals NULL), keeping one.
 
-def dedupe_rows(df: DataFrame) -> DataFrame:
-    """Drop rows equal in every column (NULL equals NULL), keeping one."""
-    return df.dropDuplicates()
+    ``save`` stores a table and returns it as read back.  With it, the hashes
+    that several rows share are found first: all other rows are kept where they
+    are, and only rows with such a hash are shuffled and compared.  Without it,
+    or when too many hashes repeat to broadcast them, all rows are shuffled.
+    """
+    if save is None:
+        return df.dropDuplicates()
+    row = F.xxhash64(*df.columns)
+    repeated = save(df.groupBy(row.alias("_row")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_row"))
+    if plan_size_bytes(repeated) > BROADCAST_MAX_BYTES:
+        return df.dropDuplicates()
+    hashed, repeated = df.withColumn("_row", row), F.broadcast(repeated)
+    return (hashed.join(repeated, "_row", "left_anti").drop("_row")
+            .unionByName(hashed.join(repeated, "_row", "left_semi").drop("_row").dropDuplicates()))
 
 
 def strip_text(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -42,10 +58,14 @@ def stamp_load(df: DataFrame, at: Column | None = None) -> DataFrame:
     return df.withColumn("load_timestamp", at if at is not None else F.current_timestamp())
 
 
-def clean_observations(raw: DataFrame, at: Column) -> DataFrame:
-    """Deduplicate, strip, parse the measure and years, stamp; absent columns are skipped."""
+def clean_observations(raw: DataFrame, at: Column,
+                       save: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Deduplicate, strip, parse the measure and years, stamp; absent columns are skipped.
+
+    ``save`` is that of ``dedupe_rows``.
+    """
     cols = [c for c in STAGING_COLUMNS if c in raw.columns] or [c for c in raw.columns]
-    df = dedupe_rows(raw.select(*cols))
+    df = dedupe_rows(raw.select(*cols), save)
     df = strip_text(df)
     if "DataValue" in df.columns:
         df = coerce_measure(df)
