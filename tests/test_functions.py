@@ -15,6 +15,14 @@ def test_strip_removes_unicode_padding(spark):
     assert got == ["a", "b", "c d", "", None]
 
 
+def test_maybe_padded_misses_no_value_that_stripping_changes(spark):
+    rows = [(f"a{c}", "b", None) for c in X.WHITESPACE_CHARS] + [(None, "b", f"{c}c d") for c in X.WHITESPACE_CHARS]
+    rows += [(c, "", None) for c in X.WHITESPACE_CHARS] + [("\x7f", " \x7f", ""), ("a", "b\x7f ", "c")]
+    plain = [("a b", "", None), (None, None, None), ("x\ty", "1", "-")]
+    df = spark.createDataFrame(rows + plain, "a string, b string, c string")
+    assert [r[0] for r in df.select(X.maybe_padded(df.columns)).collect()] == [True] * len(rows) + [False] * len(plain)
+
+
 def test_decimal_and_year_parsing(spark):
     vals = ["12.5", "1e3", "1,234", "1d", "NaN", " 7 ", "", None, "-.5", "inf"]
     df = spark.createDataFrame([(v,) for v in vals], "v string")

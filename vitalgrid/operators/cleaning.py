@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import parse_decimal_text, parse_whole_number, strip_ws
+from ..functions.text import maybe_padded, parse_decimal_text, parse_whole_number, strip_ws
 from ..schemas import STAGING_COLUMNS
 from .keys import BROADCAST_MAX_BYTES, plan_size_bytes
 
@@ -40,7 +40,11 @@ def strip_text(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Strip outer Unicode whitespace from every (or the listed) text column."""
     text = [c for c, t in df.dtypes if t == "string"]
     cols = [c for c in (cols or text) if c in text]
-    return df.withColumns({c: strip_ws(c) for c in cols})
+    if not cols:
+        return df
+    # Most rows need no stripping, which costs far more than a look at the whole row.
+    return (df.withColumn("_padded", maybe_padded(cols))
+            .withColumns({c: F.when(F.col("_padded"), strip_ws(c)).otherwise(F.col(c)) for c in cols}).drop("_padded"))
 
 
 def coerce_measure(df: DataFrame, col: str = "DataValue", out: str = "DataValue_numeric") -> DataFrame:
