@@ -91,3 +91,12 @@ def test_types_of_an_empty_extract(spark):
     from vitalgrid.schemas import STAGING_COLUMNS
     empty = spark.createDataFrame([], ", ".join(f"{c} string" for c in STAGING_COLUMNS))
     assert P.staging_infer_schema(empty).count() == P.infer_storage_types(empty).count() == 34
+
+
+def test_dropped_positions_cost_nothing(spark, scratch):
+    from vitalgrid.sources.tables import read_table
+    spark.range(5).write.parquet(f"{scratch}/numbers.parquet")
+    rows = read_table(spark, scratch, "numbers", with_position=True)
+    assert sorted(r._pos for r in rows.collect()) == [1, 2, 3, 4, 5]
+    plan = rows.drop("_pos")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "row_index" not in plan
