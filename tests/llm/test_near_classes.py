@@ -72,3 +72,19 @@ def test_two_long_texts(spark):
                                  "doc_id long, text string")
     assert sorted((r["doc_id"], r["class_id"], r["kept"]) for r in near_dedup.near_classes(docs).collect()) == [
         (1, 1, True), (2, 1, False), (3, 3, True)]
+
+
+def test_few_pairs_of_texts_with_own_edits_are_compared(spark, monkeypatch):
+    """Texts that each changed other words of one text are too unlike, which shows before they are compared in full."""
+    draw = random.Random(7)
+    base = words(draw, 120)
+    texts = [edited(base, draw.sample(range(len(base)), 2), draw) for _ in range(80)]
+    compared = []
+    verified = near_dedup._verified
+    monkeypatch.setattr(near_dedup, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    found = near_dedup.near_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    sets = [near_dedup.shingles(pa.array([text]))[1:] for text in texts]
+    linked = [(i, j) for i in range(80) for j in range(i) if near_dedup.probability_jaccard(*sets[i], *sets[j]) >= 0.8]
+    assert sum(compared) < 400 + len(linked)    # of 3,160 pairs
+    classes = {r["doc_id"]: r["class_id"] for r in found}
+    assert all(classes[i] == classes[j] for i, j in linked)

@@ -17,7 +17,8 @@ What is still apart is then compared in full: every text with every text of
 another class in its buckets, first for a few texts, at last for all.  Classes
 that grow together on the way need no more pairs.  One bit of every register
 tells how alike two texts are about; pairs that it shows to be too unlike are
-never formed.  Nothing else is left out.
+never formed.  Nor are pairs where maps of
+the shingles' places show too many that only one text has.  Nothing else is left out.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from pyspark.sql import functions as F
 from vitalgrid.llm.tables import stored
 from vitalgrid.llm.words import hash_words, mix, runs, slices, split_words
 from vitalgrid.operators.components import components
+from vitalgrid.operators.keys import BROADCAST_MAX_BYTES, plan_size_bytes
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -43,6 +45,8 @@ SURE = 4.5             # standard deviations by which register bits may differ m
 SHARES = [64, 8, 1]    # one text in so many meets all texts of other classes; at last every text does
 AT_ONCE = 1 << 17      # arrivals that are drawn together
 SIDE_BY_SIDE = 1_000   # texts of a bucket that one task compares with the others
+PLACES = 1024          # bits of the map that shows where a text has shingles
+TEXT_AT_ONCE = 2 << 20  # bytes of text whose shingles and registers a task holds together
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,7 +101,7 @@ def signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n: int
 def _sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Per document: id, a hash of the text, ``digest`` of its shingle set (null without words) and bands."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, max_bytes=TEXT_AT_ONCE):
             n = part.num_rows
             text, shingle, weight = shingles(part.column("text"))
             registers = signatures(text, shingle, weight, n, BANDS * ROWS).reshape(n, BANDS, ROWS)
@@ -135,25 +139,40 @@ def _digests(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n: int)
             for a, b in zip(ends, ends[1:])]
 
 
+def _only(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` without those that a later join with ``wanted`` (one column) drops, so that they are not shuffled.
+
+    Where ``wanted`` is too large to broadcast, all rows are left to that join.
+    """
+    if plan_size_bytes(wanted) > BROADCAST_MAX_BYTES:
+        return rows
+    return rows.join(F.broadcast(wanted.toDF("_wanted")), F.col(column).eqNullSafe(F.col("_wanted")), "left_semi")
+
+
 def _shingle_sets(docs: DataFrame, nodes: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Whole weighted shingle sets of ``nodes``, read from one document of each."""
+    """Whole weighted shingle sets of ``nodes``, read from one document of each, with their ``total`` weight and ``places``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, max_bytes=TEXT_AT_ONCE):
             n = part.num_rows
             text, shingle, weight = shingles(part.column("text"))
             same = [a == b for a, b in zip(_digests(text, shingle, weight, n), part.column("digest").to_pylist())]
             ends = np.searchsorted(text, np.arange(n + 1))
             spans = [(a, b) for a, b, ok in zip(ends, ends[1:], same) if ok]   # another text may repeat the id
+            held = np.zeros((n, PLACES), bool)
+            held[text, shingle % np.uint64(PLACES)] = True
+            places = np.packbits(held[same], axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [part.column("node").filter(pa.array(same)), pa.array([int(b - a) for a, b in spans], pa.int32()),
                  pa.array([shingle[a:b].astype("<u8").tobytes() for a, b in spans], pa.binary()),
                  pa.array([b"" if (weight[a:b] == 1).all() else weight[a:b].astype("<u4").tobytes()
-                           for a, b in spans], pa.binary())],
-                ["node", "n", "shingles", "weights"])
+                           for a, b in spans], pa.binary()),
+                 pa.array([int(weight[a:b].sum()) for a, b in spans], pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(spans) + 1) * (PLACES // 64), pa.int32()), pa.array(places.ravel()))],
+                ["node", "n", "shingles", "weights", "total", "places"])
 
     texts = docs.select(docs[id_col].alias("doc"), docs[text_col].alias("text"))
-    return (texts.join(nodes, F.col("doc").eqNullSafe(F.col("id"))).select("node", "digest", "text")
-            .mapInArrow(run, "node long, n int, shingles binary, weights binary").dropDuplicates(["node"]))
+    return (_only(texts, "doc", nodes.select("id")).join(nodes, F.col("doc").eqNullSafe(F.col("id"))).select("node", "digest", "text")
+            .mapInArrow(run, "node long, n int, shingles binary, weights binary, total long, places array<long>").dropDuplicates(["node"]))
 
 
 def probability_jaccard(a: np.ndarray, p: np.ndarray, b: np.ndarray, q: np.ndarray) -> float:
@@ -191,22 +210,28 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
                                              ["node", "hub", "linked"])
 
     whole = F.struct("n", "shingles", "weights")
-    return (pairs.join(sets.select("node", whole.alias("a")), "node")
-            .join(sets.select(F.col("node").alias("hub"), whole.alias("b")), "hub")
+    a, b = (_only(sets, "node", pairs.select(side).distinct()) for side in ("node", "hub"))
+    return (pairs.join(a.select("node", whole.alias("a")), "node")
+            .join(b.select(F.col("node").alias("hub"), whole.alias("b")), "hub")
             .select("node", "hub", "a", "b").mapInArrow(run, "node long, hub long, linked boolean"))
 
 
 def _alike(a: str, b: str, similarity: float) -> Column:
-    """False where two texts (structs ``a`` and ``b`` of n, peak and bits) can't be similar enough.
+    """False where two texts (structs ``a`` and ``b`` of n, peak, bits, total and places) can't be similar enough.
 
     They overlap by n_a * peak_b at most, and their register bits differ about as often as their registers.
+    Every place that only one text has is a shingle that the other one lacks.  If such shingles make up the
+    shares x and y of two texts, their similarity s is (1 - x) * (1 - y) / (1 - x * y) at most, which
+    means that (1 - (1 + s) * x) * (1 - (1 + s) * y) is s * s or more.
     """
     size, odds = BANDS * ROWS, (1 - similarity) / 2   # of two differing registers, half have the same bit
     most = size * odds + SURE * (size * odds * (1 - odds)) ** 0.5
     differ = sum(F.bit_count(F.col(f"{a}.bits")[k].bitwiseXOR(F.col(f"{b}.bits")[k])) for k in range(BIT_WORDS))
     least = similarity - 1e-9
+    x, y = (F.aggregate(F.zip_with(f"{one}.places", f"{two}.places", lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q)))),
+                        F.lit(0), lambda total, count: total + count) / F.col(f"{one}.total") for one, two in ((a, b), (b, a)))
     return ((F.col(f"{a}.n") * F.col(f"{b}.peak") >= least) & (F.col(f"{b}.n") * F.col(f"{a}.peak") >= least)
-            & (differ <= most))
+            & (differ <= most) & ((1 - (1 + least) * x) * (1 - (1 + least) * y) >= least**2))
 
 
 def _meet(members: DataFrame, similarity: float) -> DataFrame:
@@ -283,10 +308,11 @@ def near_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                         F.min("n").alias("n"), F.min("peak").alias("peak"), F.min("bits").alias("bits"))
                    .withColumn("node", F.monotonically_increasing_id()), "near")
     buckets = _shared_buckets(texts)
-    meeting = stored(texts.join(buckets.select("node").distinct(), "node", "left_semi"), "near")
+    meeting = stored(texts.drop("bands").join(buckets.select("node").distinct(), "node", "left_semi"), "near")
     # Only these texts can have partners; their shingle sets are made once.
     sets = stored(_shingle_sets(docs, stored(meeting.select("node", "digest", "first.id"), "near"), id_col, text_col), "near")
-    facts = stored(meeting.select("node", F.struct("node", "n", "peak", "bits").alias("text")), "near")
+    facts = stored(meeting.drop("n").join(sets.drop("shingles", "weights"), "node")
+                   .select("node", F.struct("node", "n", "peak", "bits", "total", "places").alias("text")), "near")
     roots = None
     for step in [lambda: _meet(_members(buckets, facts, FIRST_BANDS), similarity),
                  lambda: _meet(_members(buckets, facts, BANDS, roots), similarity),
