@@ -17,8 +17,8 @@ What is still apart is then compared in full: every text with every text of
 another class in its buckets, first for a few texts, at last for all.  Classes
 that grow together on the way need no more pairs.  One bit of every register
 tells how alike two texts are about; pairs that it shows to be too unlike are
-never formed.  Nor are pairs where maps of
-the shingles' places show too many that only one text has.  Nothing else is left out.
+never formed.  Nor are pairs where maps of the shingles' places show too many
+that only one text has.  Nothing else is left out.
 """
 
 from __future__ import annotations
